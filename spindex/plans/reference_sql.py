@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can state.
+
+Each constant reads the input tables as views named after them. Tests compare the
+Spark jobs with these statements on small tables.
+"""
+
+ORACLES: dict[str, str] = {}
