@@ -48,26 +48,35 @@ def divide(qterms: DataFrame, index: DataFrame, key_cols: list[str], on: list[st
     index shares (e.g. size). index: (on..., term, article_id, tf).
     Returns (known, matches): known = (key_cols..., n_terms, n_known) for every
     key with terms; matches = (key_cols..., article_id).
+
+    Candidates come from each key's rarest known term only (smallest df, ties by
+    term), so a common term never multiplies the work by its posting list; the
+    other known terms are then checked with an equi-join on
+    (on..., term, article_id) and counted.
     """
-    found = lookup(qterms, index, on)
-    vocab = found.select(*on, "term").distinct().withColumn("is_known", F.lit(1))
-    known = (
-        qterms.join(vocab, on + ["term"], "left")
-        .groupBy(*key_cols)
-        .agg(
-            F.count(F.lit(1)).alias("n_terms"),
-            F.count("is_known").alias("n_known"),
-        )
+    found = lookup(qterms, index, on).select(*on, "term", "article_id")
+    df = found.groupBy(*on, "term").agg(F.count(F.lit(1)).alias("df"))
+    with_df = qterms.join(df, on + ["term"], "left")
+    known = with_df.groupBy(*key_cols).agg(
+        F.count(F.lit(1)).alias("n_terms"),
+        F.count("df").alias("n_known"),
+        F.min_by("term", F.when(F.col("df").isNotNull(), F.struct("df", "term"))).alias("rarest"),
     )
-    hits = (
-        qterms.join(found, on + ["term"])
-        .groupBy(*key_cols, "article_id")
+    usable = known.where(F.col("n_known") > 0)
+    if require_all:
+        usable = usable.where(F.col("n_known") == F.col("n_terms"))
+    candidates = usable.select(*key_cols, F.col("rarest").alias("term"), "n_known").join(
+        found, on + ["term"]).select(*key_cols, "article_id", "n_known", F.col("term").alias("rarest"))
+    single = candidates.where(F.col("n_known") == 1).select(*key_cols, "article_id")
+    others = with_df.where(F.col("df").isNotNull()).select(*key_cols, "term")
+    checks = (
+        candidates.where(F.col("n_known") > 1)
+        .join(others, key_cols)
+        .where(F.col("term") != F.col("rarest"))
+        .join(found, on + ["term", "article_id"], "left_semi")
+        .groupBy(*key_cols, "article_id", "n_known")
         .agg(F.count(F.lit(1)).alias("n_hit"))
-    )
-    need = F.col("n_terms") if require_all else F.col("n_known")
-    matches = (
-        hits.join(known.where(F.col("n_known") > 0), key_cols)
-        .where(F.col("n_hit") == need)
+        .where(F.col("n_hit") == F.col("n_known") - 1)
         .select(*key_cols, "article_id")
     )
-    return known, matches
+    return known.select(*key_cols, "n_terms", "n_known"), single.unionByName(checks)
