@@ -50,7 +50,9 @@ class RequestSearch:
         routed = self.requests.where(F.col("index_ok") & (F.size("terms") > 0))
         self.routed = routed.select("request_id", "client_id", *KEY)
         keys = routed.select(*KEY).distinct()
-        self.qterms = key_terms(keys, KEY)
+        # The distinct (size, term set, term) rows are few and feed several joins;
+        # materializing them once avoids re-running the phrase analysis per join.
+        self.qterms = key_terms(keys, KEY).checkpoint()
         self.known, self.key_matches = divide(self.qterms, self.index, KEY, ["size"], require_all)
 
     def answers(self) -> DataFrame:
@@ -196,13 +198,14 @@ def query_relaxation(spark: SparkSession, base_dir: str) -> DataFrame:
     """For answerable requests without matches, drop the rarest known terms one at
     a time until some article matches.
 
-    Instead of re-searching after every drop, each known term gets its drop rank
-    (df ascending, then term descending). An article holding the key's terms of
-    ranks above j matches after j drops; so per (key, article) the needed drops are
-    the highest rank the article lacks, and the answer is the smallest such value.
+    Known terms get a drop rank (df ascending, then term descending). After j
+    drops the kept terms are those ranked above j, and the rarest of them (rank
+    j + 1) supplies the candidates, which are checked against the other kept terms.
+    Round j only processes the keys still without matches, so the loop runs at
+    most (longest query - 1) rounds, each over a shrinking set.
     """
     s = RequestSearch(spark, base_dir)
-    found = lookup(s.qterms, s.index, ["size"])
+    found = lookup(s.qterms, s.index, ["size"]).select("size", "term", "article_id")
     df = found.groupBy("size", "term").agg(F.count(F.lit(1)).alias("df"))
     has_match = s.key_matches.select(*KEY).distinct()
     empty_keys = s.known.where(F.col("n_known") > 0).join(has_match, KEY, "left_anti").select(*KEY, "n_known")
@@ -213,22 +216,39 @@ def query_relaxation(spark: SparkSession, base_dir: str) -> DataFrame:
             "rank",
             F.row_number().over(Window.partitionBy(*KEY).orderBy(F.col("df").asc(), F.col("term").desc())),
         )
+        .select(*KEY, "term", "rank", "n_known")
+        .checkpoint()
     )
-    held = ranked.join(found.select("size", "term", "article_id"), ["size", "term"]).groupBy(
-        *KEY, "article_id", "n_known"
-    ).agg(F.sort_array(F.collect_list("rank"), asc=False).alias("held"))
-    top_run = F.size(F.filter("held", lambda r, i: r == F.col("n_known") - i))
-    need = held.select(*KEY, "article_id", (F.col("n_known") - top_run).alias("drops"))
-    best = need.groupBy(*KEY).agg(F.min("drops").alias("n_dropped"))
-    n_matches = need.join(best, KEY).where(F.col("drops") == F.col("n_dropped")).groupBy(*KEY, "n_dropped").agg(
-        F.count(F.lit(1)).alias("n_matches"))
-    kept = ranked.join(best, KEY).where(F.col("rank") > F.col("n_dropped")).groupBy(*KEY).agg(
-        F.array_sort(F.collect_list("term")).alias("kept_terms"))
-    per_key = n_matches.join(kept, KEY)
-    ok = s.status().where(F.col("status") == "ok").select("request_id")
+    pending = empty_keys.checkpoint()
+    found = found.join(ranked.select("size", "term").distinct(), ["size", "term"], "left_semi").checkpoint()
+    solved = []
+    level = 1
+    while not pending.isEmpty():
+        lead = ranked.join(pending.select(*KEY), KEY).where(F.col("rank") == level + 1)
+        candidates = lead.join(found, ["size", "term"]).select(*KEY, "article_id", "n_known")
+        rest = ranked.where(F.col("rank") > level + 1).select(*KEY, "term")
+        checked = (
+            candidates.join(rest, KEY, "left")
+            .join(found.withColumn("held", F.lit(1)), ["size", "term", "article_id"], "left")
+            .groupBy(*KEY, "article_id", "n_known")
+            .agg(F.count("held").alias("n_hit"))
+            .where(F.col("n_hit") == F.col("n_known") - level - 1)
+        )
+        hits = checked.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_matches")).withColumn(
+            "n_dropped", F.lit(level)).checkpoint()
+        solved.append(hits)
+        pending = pending.join(hits.select(*KEY), KEY, "left_anti").checkpoint()
+        level += 1
+    if not solved:
+        return spark.createDataFrame([], "request_id long, n_dropped int, kept_terms array<string>, n_matches long")
+    per_key = solved[0]
+    for more in solved[1:]:
+        per_key = per_key.unionByName(more)
+    kept = ranked.join(per_key.select(*KEY, "n_dropped"), KEY).where(F.col("rank") > F.col("n_dropped")).groupBy(
+        *KEY).agg(F.array_sort(F.collect_list("term")).alias("kept_terms"))
+    # Routed requests with known terms are exactly the requests of status ok.
     return (
-        s.routed.join(ok, "request_id", "left_semi")
-        .join(per_key, KEY)
+        s.routed.join(per_key.join(kept, KEY), KEY)
         .select("request_id", F.col("n_dropped").cast("int"), "kept_terms", "n_matches")
     )
 
