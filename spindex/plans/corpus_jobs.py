@@ -268,3 +268,61 @@ def approx_distinct_terms_by_size(spark: SparkSession, base_dir: str, rsd: float
     sizes, _ = requested_sizes(spark, base_dir)
     idx = ensure_indexes(spark, base_dir, sizes).read_sizes(sizes)
     return idx.groupBy("size").agg(F.approx_count_distinct("term", rsd).alias("n_terms_estimate"))
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------
+# Plain-SQL statements of what some of the jobs above return, over the input
+# tables registered as views under their names. Tests compare the jobs with them.
+
+CORPUS_SCAN_SQL = """
+SELECT revision_id, article_id, load_seq, text FROM articles
+"""
+
+CORPUS_HEAD_SQL = """
+SELECT revision_id, article_id, load_seq, text FROM articles ORDER BY load_seq LIMIT 1100
+"""
+
+LATEST_PER_ARTICLE_SQL = """
+WITH last AS (
+  SELECT article_id, max(load_seq) AS load_seq, count(DISTINCT load_seq) AS n_deliveries
+  FROM articles GROUP BY article_id
+)
+SELECT DISTINCT a.article_id, a.revision_id, a.load_seq, a.text, last.n_deliveries
+FROM articles a JOIN last ON a.article_id = last.article_id AND a.load_seq = last.load_seq
+"""
+
+ARTICLE_REVISION_HISTORY_SQL = """
+WITH h AS (
+  SELECT article_id, count(DISTINCT revision_id) AS n_revisions, min(fetched_at) AS first_fetched,
+         max(fetched_at) AS last_fetched, max(load_seq) AS last_seq
+  FROM articles GROUP BY article_id
+)
+SELECT DISTINCT h.article_id, h.n_revisions, h.first_fetched, h.last_fetched, a.revision_id AS current_revision_id
+FROM h JOIN articles a ON a.article_id = h.article_id AND a.load_seq = h.last_seq
+"""
+
+# Blank means empty after removing trailing space, tab, newline, vertical tab,
+# form feed and carriage return.
+DUPLICATE_ARTICLE_TEXTS_SQL = """
+WITH last AS (SELECT article_id, max(load_seq) AS load_seq FROM articles GROUP BY article_id),
+latest AS (
+  SELECT DISTINCT a.article_id, a.text
+  FROM articles a JOIN last ON a.article_id = last.article_id AND a.load_seq = last.load_seq
+),
+texts AS (
+  SELECT article_id, text FROM latest
+  WHERE text IS NOT NULL AND rtrim(text, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) <> ''
+),
+groups AS (
+  SELECT text, min(article_id) AS group_id, count(*) AS group_size FROM texts GROUP BY text HAVING count(*) > 1
+)
+SELECT t.article_id, g.group_id, g.group_size FROM texts t JOIN groups g ON t.text = g.text
+"""
+
+STRIP_PUNCTUATION_SQL = """
+SELECT DISTINCT revision_id, regexp_replace(text, '[[:punct:]]', '', 'g') AS cleaned FROM articles
+"""
+
+STRIP_DIGITS_SQL = """
+SELECT DISTINCT revision_id, regexp_replace(text, '\\p{Nd}', '', 'g') AS cleaned FROM articles
+"""

@@ -82,3 +82,27 @@ def approx_popular_phrases(spark: SparkSession, base_dir: str, s: float = 0.01)
     total = reqs.count()
     counts = reqs.groupBy("phrase").agg(F.count(F.lit(1)).alias("n_requests_estimate"))
     return counts.where(F.col("n_requests_estimate") >= F.lit(s * total))
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------
+# Plain-SQL statements of what some of the jobs above return, over the input
+# tables registered as views under their names. Tests compare the jobs with them.
+
+DEDUPE_REQUESTS_SQL = """
+SELECT DISTINCT request_id, client_id, phrase, index_size, issued_at, received_at FROM search_requests
+"""
+
+QUARANTINE_REQUESTS_SQL = """
+WITH r AS (
+  SELECT request_id, count(*) AS n_copies, any_value(phrase) AS phrase, any_value(index_size) AS index_size
+  FROM search_requests GROUP BY request_id
+)
+SELECT request_id, n_copies,
+  CASE
+    WHEN phrase IS NULL THEN 'null_phrase'
+    WHEN rtrim(phrase, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) = '' THEN 'blank_phrase'
+    WHEN index_size IS NOT NULL AND index_size NOT IN (SELECT size FROM slice_sizes WHERE size >= 1)
+      THEN 'unknown_index'
+  END AS reason
+FROM r
+"""

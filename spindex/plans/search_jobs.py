@@ -381,3 +381,50 @@ def client_activity(spark: SparkSession, base_dir: str) -> DataFrame:
         F.min("issued_at").alias("first_issued"),
         F.max("issued_at").alias("last_issued"),
     )
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------
+# Plain-SQL statements of what some of the jobs above return, over the input
+# tables registered as views under their names. Tests compare the jobs with them.
+# A raw word is a run of characters that are not whitespace in Python's sense.
+# Lower-casing follows Spark's (Java's) rules, which turn a capital sigma that ends
+# a word into the final form; DuckDB's lower() does not, so the SQL does it first.
+
+POPULAR_PHRASES_SQL = r"""
+WITH r AS (SELECT DISTINCT request_id, phrase FROM search_requests),
+n AS (
+  SELECT NULLIF(lower(regexp_replace(array_to_string(regexp_extract_all(phrase,
+    '[^\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+'),
+    ' '), '(\p{L})Σ(\P{L}|$)', '\1ς\2', 'g')), '') AS phrase
+  FROM r
+),
+c AS (SELECT phrase, count(*) AS n_requests FROM n WHERE phrase IS NOT NULL GROUP BY phrase)
+SELECT CAST(row_number() OVER (ORDER BY n_requests DESC, phrase) AS INTEGER) AS rank, phrase, n_requests
+FROM c ORDER BY rank LIMIT 20
+"""
+
+CLIENT_ACTIVITY_SQL = r"""
+WITH r AS (SELECT DISTINCT request_id, client_id, phrase, issued_at FROM search_requests)
+SELECT client_id, count(*) AS n_requests,
+  count(DISTINCT NULLIF(lower(regexp_replace(array_to_string(regexp_extract_all(phrase,
+    '[^\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+'),
+    ' '), '(\p{L})Σ(\P{L}|$)', '\1ς\2', 'g')), '')) AS n_phrases,
+  min(issued_at) AS first_issued, max(issued_at) AS last_issued
+FROM r GROUP BY client_id
+"""
+
+QUERY_PREFIXES_SQL = r"""
+WITH w AS (
+  SELECT sweep_id, max_length, regexp_extract_all(phrase,
+    '[^\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+') AS words
+  FROM phrase_sweeps
+),
+s AS (
+  SELECT sweep_id, words, coalesce(max_length, len(words)) AS l FROM w
+  WHERE words IS NOT NULL AND len(words) > 0 AND coalesce(max_length, len(words)) >= 1
+),
+e AS (SELECT sweep_id, words, unnest(generate_series(1, l)) AS length FROM s)
+SELECT sweep_id, CAST(length AS INTEGER) AS length,
+  array_to_string(words[1:least(length, len(words))], ' ') AS prefix
+FROM e
+"""

@@ -252,3 +252,16 @@ def incremental_index_update(spark: SparkSession, base_dir: str) -> DataFrame:
     checkpoint_root(spark)
     _run(read_stream(spark, base_dir, "article_edits"), spark, name, apply)
     return index.read().drop("bucket")
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------
+# The final result of hourly_request_counts over the whole request log, with the
+# input tables registered as views under their names. Tests compare the job with it.
+
+HOURLY_REQUEST_COUNTS_SQL = """
+WITH r AS (SELECT DISTINCT request_id, issued_at, received_at FROM search_requests)
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', issued_at))) AS window_start,
+  count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(issued_at) <= 3600000000) AS n_on_time,
+  count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(issued_at) > 3600000000) AS n_late
+FROM r GROUP BY 1
+"""
