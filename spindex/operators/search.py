@@ -29,6 +29,23 @@ def query_term_set(phrase, stops: list[str], drop_empty: bool = False):
     return terms
 
 
+def with_query_terms(rows: DataFrame, stops: list[str], drop_empty: bool = False,
+                     phrase: str = "phrase") -> DataFrame:
+    """rows plus a ``terms`` column (their phrase's query term set).
+
+    A request log repeats popular phrases many times, so each distinct phrase is
+    analyzed once: the (phrase, terms) table is materialized, which also keeps the
+    stemming UDF from running again in later filters and joins, and is joined back
+    on the phrase, null-safe. A phrase that is hot in the log makes one skewed join
+    partition, which AQE's skew-join handling splits; a small table is broadcast.
+    """
+    distinct = rows.select(F.col(phrase).alias("_phrase")).distinct()
+    mapping = distinct.select(
+        "_phrase", query_term_set(F.col("_phrase"), stops, drop_empty).alias("terms")
+    ).checkpoint()
+    return rows.join(mapping, rows[phrase].eqNullSafe(mapping["_phrase"])).drop("_phrase")
+
+
 def key_terms(keys: DataFrame, key_cols: list[str]) -> DataFrame:
     """(key_cols..., term) from keys carrying a ``terms`` array."""
     return keys.select(*key_cols, F.explode("terms").alias("term"))
@@ -54,9 +71,12 @@ def divide(qterms: DataFrame, index: DataFrame, key_cols: list[str], on: list[st
     other known terms are then checked with an equi-join on
     (on..., term, article_id) and counted.
     """
-    found = lookup(qterms, index, on).select(*on, "term", "article_id")
+    # The postings of queried terms feed three joins and the per-key term table
+    # two; both are materialized once rather than recomputed per join, which
+    # also cuts the lineage of the long plan below.
+    found = lookup(qterms, index, on).select(*on, "term", "article_id").checkpoint()
     df = found.groupBy(*on, "term").agg(F.count(F.lit(1)).alias("df"))
-    with_df = qterms.join(df, on + ["term"], "left")
+    with_df = qterms.join(df, on + ["term"], "left").checkpoint()
     known = with_df.groupBy(*key_cols).agg(
         F.count(F.lit(1)).alias("n_terms"),
         F.count("df").alias("n_known"),

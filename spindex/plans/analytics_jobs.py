@@ -46,7 +46,8 @@ def suggest_known_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     stops = stop_words(spark)
     index = default_index(spark, base_dir)
     known = index.groupBy("term").agg(F.count(F.lit(1)).alias("df")).where(F.col("term") != "")
-    qterms = requests(spark, base_dir).select(F.explode(query_term_set(F.col("phrase"), stops)).alias("term")).distinct()
+    phrases = requests(spark, base_dir).select("phrase").distinct()
+    qterms = phrases.select(F.explode(query_term_set(F.col("phrase"), stops)).alias("term")).distinct()
     unknown = qterms.join(index.select("term").distinct(), "term", "left_anti")
     left = deletion_neighbourhood(unknown).withColumnRenamed("term", "unknown")
     right = deletion_neighbourhood(known.select("term")).withColumnRenamed("term", "known")

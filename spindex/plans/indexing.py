@@ -82,20 +82,9 @@ def build_sizes(spark: SparkSession, base_dir: str, sizes: list[int],
 
 def complete_sizes(spark: SparkSession, base_dir: str, sizes: list[int],
                    store: IndexStore) -> set[int]:
-    """Sizes whose stored index is complete and built from the current corpus."""
-    done = store.completed(corpus_fingerprint(spark, base_dir))
-    wanted = {index_name(s): s for s in sizes if index_name(s) in done}
-    if not wanted:
-        return set()
-    counts = {
-        r["index_name"]: r["n"]
-        for r in store.read_all()
-        .where(F.col("index_name").isin(list(wanted)))
-        .groupBy("index_name")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .collect()
-    }
-    return {s for name, s in wanted.items() if counts.get(name, 0) == done[name]}
+    """Sizes whose stored index is complete, intact and built from the current corpus."""
+    intact = store.intact(corpus_fingerprint(spark, base_dir))
+    return {s for s in sizes if index_name(s) in intact}
 
 
 def ensure_indexes(spark: SparkSession, base_dir: str, sizes: list[int]) -> IndexStore:
@@ -137,8 +126,7 @@ def build_full_index(spark: SparkSession, base_dir: str) -> DataFrame:
 def full_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored whole-corpus index, built first if missing or stale."""
     store = IndexStore(spark)
-    done = store.completed(corpus_fingerprint(spark, base_dir))
-    if FULL_INDEX_NAME in done and store.is_complete(FULL_INDEX_NAME, done[FULL_INDEX_NAME]):
+    if FULL_INDEX_NAME in store.intact(corpus_fingerprint(spark, base_dir)):
         return store.read(FULL_INDEX_NAME)
     return build_full_index(spark, base_dir)
 

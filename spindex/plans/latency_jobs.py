@@ -74,7 +74,7 @@ def latency_by_client_count(spark: SparkSession, base_dir: str, client_counts=(1
     for clients in client_counts:
         shares = [
             search.routed.where(F.pmod(F.xxhash64("client_id"), F.lit(clients)) == share)
-            .join(search.key_matches, KEY)
+            .join(search.key_matches, "qid")
             for share in range(clients)
         ]
         start = time.perf_counter()

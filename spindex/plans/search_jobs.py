@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from spindex.functions.text import normal_form, raw_words, stop_words
-from spindex.operators.search import divide, key_terms, lookup, query_term_set
+from spindex.operators.search import divide, key_terms, lookup, query_term_set, with_query_terms
 from spindex.plans.indexing import DEFAULT_SIZE, ensure_indexes, requested_sizes
 from spindex.sources.store import index_name, store_root
 from spindex.sources.tables import read_table
@@ -42,22 +42,28 @@ class RequestSearch:
         size = F.coalesce(F.col("index_size"), F.lit(DEFAULT_SIZE).cast("long"))
         index_ok = F.col("index_size").isNull() | F.col("index_size").isin(self.valid_sizes)
         logged = requests(spark, base_dir) if logged is None else logged
-        self.requests = logged.select(
+        logged = logged.select("request_id", "client_id", "phrase", "index_size", "issued_at")
+        self.requests = with_query_terms(logged, stops, drop_empty).select(
             "request_id", "client_id", "phrase", "index_size", "issued_at",
-            size.alias("size"), index_ok.alias("index_ok"),
-            query_term_set(F.col("phrase"), stops, drop_empty).alias("terms"),
+            size.alias("size"), index_ok.alias("index_ok"), "terms",
         )
         routed = self.requests.where(F.col("index_ok") & (F.size("terms") > 0))
-        self.routed = routed.select("request_id", "client_id", *KEY)
-        keys = routed.select(*KEY).distinct()
-        # The distinct (size, term set, term) rows are few and feed several joins;
-        # materializing them once avoids re-running the phrase analysis per join.
-        self.qterms = key_terms(keys, KEY).checkpoint()
-        self.known, self.key_matches = divide(self.qterms, self.index, KEY, ["size"], require_all)
+        # Each distinct (size, term set) key gets a numeric id, materialized so that
+        # the id is stable. The search groups and joins on (qid, size) instead of
+        # on the term array, which would be hashed, compared and shuffled with
+        # every candidate row.
+        keys = routed.select(*KEY).distinct().withColumn("qid", F.monotonically_increasing_id()).checkpoint()
+        self.routed = routed.select("request_id", "client_id", *KEY).join(keys, KEY)
+        self.qterms = key_terms(keys, ["qid", *KEY])
+        known, matches = divide(self.qterms.select("qid", "size", "term"), self.index, ["qid", "size"],
+                                ["size"], require_all)
+        self.known = keys.join(known.drop("size"), "qid")
+        # (qid, article_id) for every key and matching article.
+        self.key_matches = matches.select("qid", "article_id")
 
     def answers(self) -> DataFrame:
         """(request_id, article_id) for every request and matching article."""
-        return self.routed.join(self.key_matches, KEY).select("request_id", "article_id")
+        return self.routed.join(self.key_matches, "qid").select("request_id", "article_id")
 
     def status(self) -> DataFrame:
         """(request_id, status, n_terms, n_known) with the documented precedence."""
@@ -77,8 +83,8 @@ class RequestSearch:
 
     def match_counts(self) -> DataFrame:
         """(request_id, n_matches) for requests with at least one match."""
-        per_key = self.key_matches.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_matches"))
-        return self.routed.join(per_key, KEY).select("request_id", "n_matches")
+        per_key = self.key_matches.groupBy("qid").agg(F.count(F.lit(1)).alias("n_matches"))
+        return self.routed.join(per_key, "qid").select("request_id", "n_matches")
 
 
 def _write_table(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
@@ -104,9 +110,8 @@ def search_batch_drop_empty(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def analyze_queries(spark: SparkSession, base_dir: str) -> DataFrame:
     stops = stop_words(spark)
-    return requests(spark, base_dir).select(
-        "request_id", F.explode(query_term_set(F.col("phrase"), stops)).alias("term")
-    )
+    reqs = requests(spark, base_dir).select("request_id", "phrase")
+    return with_query_terms(reqs, stops).select("request_id", F.explode("terms").alias("term"))
 
 
 def query_status(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -134,8 +139,8 @@ def unknown_query_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     s = RequestSearch(spark, base_dir)
     vocab = lookup(s.qterms, s.index, ["size"]).select("size", "term").distinct()
     unknown = s.qterms.join(vocab, ["size", "term"], "left_anti")
-    per_key = s.routed.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"))
-    return unknown.join(per_key, KEY).groupBy("term").agg(F.sum("n").cast("long").alias("n_requests"))
+    per_key = s.routed.groupBy("qid").agg(F.count(F.lit(1)).alias("n"))
+    return unknown.join(per_key, "qid").groupBy("term").agg(F.sum("n").cast("long").alias("n_requests"))
 
 
 def client_zero_result_rate(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -187,7 +192,7 @@ def match_count_by_size(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def article_result_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     s = RequestSearch(spark, base_dir)
-    answers = s.routed.join(s.key_matches, KEY).select("request_id", "client_id", "article_id")
+    answers = s.routed.join(s.key_matches, "qid").select("request_id", "client_id", "article_id")
     return answers.groupBy("article_id").agg(
         F.count_distinct("request_id").alias("n_requests"),
         F.count_distinct("client_id").alias("n_clients"),
@@ -207,8 +212,8 @@ def query_relaxation(spark: SparkSession, base_dir: str) -> DataFrame:
     s = RequestSearch(spark, base_dir)
     found = lookup(s.qterms, s.index, ["size"]).select("size", "term", "article_id")
     df = found.groupBy("size", "term").agg(F.count(F.lit(1)).alias("df"))
-    has_match = s.key_matches.select(*KEY).distinct()
-    empty_keys = s.known.where(F.col("n_known") > 0).join(has_match, KEY, "left_anti").select(*KEY, "n_known")
+    has_match = s.key_matches.select("qid").distinct()
+    empty_keys = s.known.where(F.col("n_known") > 0).join(has_match, "qid", "left_anti").select(*KEY, "n_known")
     ranked = (
         s.qterms.join(empty_keys, KEY)
         .join(df, ["size", "term"])

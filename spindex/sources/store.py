@@ -12,8 +12,10 @@ Layout under the store root (``spindex.store.dir``, else ``<warehouse>/spindex``
     and a very common term is spread over many files.
 ``manifest/``
     Append-only JSON log: a ``started`` record before and a ``done`` record after
-    each index write, with the row count and the fingerprint of the corpus the
-    index was built from. An index is complete when its newest record is ``done``.
+    each index write, with the row count, the bytes of the index folder and the
+    fingerprint of the corpus the index was built from. An index is complete when
+    its newest record is ``done`` and its folder still holds those bytes, a
+    metadata-only check that needs no scan of the index.
 ``catalog/``
     JSON table (size, index_name), written after every index of a series.
 """
@@ -45,6 +47,7 @@ MANIFEST = StructType(
         StructField("index_name", StringType()),
         StructField("state", StringType()),
         StructField("n_postings", LongType()),
+        StructField("n_bytes", LongType()),
         StructField("fingerprint", StringType()),
         StructField("run_id", StringType()),
         StructField("written_at_ms", LongType()),
@@ -118,26 +121,36 @@ class IndexStore:
             return self.spark.createDataFrame([], MANIFEST)
         return self.spark.read.schema(MANIFEST).json(self.manifest_path)
 
-    def completed(self, fingerprint: str | None = None) -> dict[str, int]:
-        """index_name -> row count of every index whose newest record is done."""
+    def _done_records(self, fingerprint: str | None) -> list:
         newest = (
             self.manifest()
             .groupBy("index_name")
-            .agg(F.max_by(F.struct("state", "n_postings", "fingerprint"), "written_at_ms").alias("m"))
+            .agg(F.max_by(F.struct("state", "n_postings", "n_bytes", "fingerprint"), "written_at_ms").alias("m"))
             .where(F.col("m.state") == "done")
         )
         if fingerprint is not None:
             newest = newest.where(F.col("m.fingerprint") == fingerprint)
-        return {r["index_name"]: r["n"] for r in newest.select("index_name", F.col("m.n_postings").alias("n")).collect()}
+        return newest.select("index_name", "m.n_postings", "m.n_bytes").collect()
+
+    def completed(self, fingerprint: str | None = None) -> dict[str, int]:
+        """index_name -> row count of every index whose newest record is done."""
+        return {r["index_name"]: r["n_postings"] for r in self._done_records(fingerprint)}
 
-    def is_complete(self, name: str, expected_rows: int) -> bool:
-        """The stored partition exists whole: its row count matches the manifest."""
-        if expected_rows == 0:
-            return True
+    def _folder_bytes(self, name: str) -> int | None:
         part = os.path.join(self.indexes_path, f"index_name={name}")
-        if not path_exists(self.spark, part):
-            return False
-        return self.spark.read.schema(POSTINGS).parquet(part).count() == expected_rows
+        p, fs = _hadoop_path(self.spark, part)
+        if not fs.exists(p):
+            return None
+        return int(fs.getContentSummary(p).getLength())
+
+    def intact(self, fingerprint: str | None = None) -> set[str]:
+        """Names of the indexes that are done and whose folder holds the bytes the
+        manifest recorded: never partly written, not damaged since."""
+        names = set()
+        for r in self._done_records(fingerprint):
+            if r["n_postings"] == 0 or self._folder_bytes(r["index_name"]) == r["n_bytes"]:
+                names.add(r["index_name"])
+        return names
 
     # -- indexes --------------------------------------------------------------
     def write(self, postings: DataFrame, names: list[str], fingerprint: str = "",
@@ -149,7 +162,7 @@ class IndexStore:
         """
         run_id = uuid.uuid4().hex
         now = int(time.time() * 1000)
-        self._log([(n, "started", None, fingerprint, run_id, now) for n in names])
+        self._log([(n, "started", None, None, fingerprint, run_id, now) for n in names])
         n_files = n_files or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         laid_out = postings.select("index_name", "term", "article_id", "tf").repartitionByRange(
             n_files, "index_name", "term", "article_id"
@@ -169,7 +182,8 @@ class IndexStore:
             .collect()
         }
         done = int(time.time() * 1000)
-        self._log([(n, "done", counts.get(n, 0), fingerprint, run_id, done) for n in names])
+        self._log([(n, "done", counts.get(n, 0), self._folder_bytes(n) if counts.get(n) else None,
+                    fingerprint, run_id, done) for n in names])
 
     def read_all(self) -> DataFrame:
         schema = StructType(POSTINGS.fields + [StructField("index_name", StringType())])
