@@ -72,51 +72,87 @@ def near_duplicate_articles(spark: SparkSession, base_dir: str, threshold: float
                             bands: int = 16, rows_per_band: int = 4) -> DataFrame:
     """Pairs of articles whose term sets have Jaccard similarity >= threshold.
 
-    MinHash signatures (bands x rows_per_band hashes per article) are banded;
-    articles sharing a band bucket become candidates, and every candidate's
-    exact Jaccard index is computed from the two term sets. With 16 bands of 4,
-    a pair of similarity 0.9 becomes a candidate with probability > 0.9999.
+    Articles with exactly the same term set are first collapsed to one
+    representative (the smallest article_id), so a stub copied many times is
+    signed and compared once. MinHash signatures (bands x rows_per_band hashes per
+    distinct set) are banded; sets sharing a band bucket become candidates, and
+    every candidate's exact Jaccard index is computed from the two term sets. With
+    16 bands of 4, a pair of similarity 0.9 becomes a candidate with probability
+    > 0.9999. Finally the representatives are expanded back to their members:
+    members of one set pair up with similarity 1, members of two similar sets
+    pair up with the sets' similarity. Those rows are the result itself.
     """
     n = bands * rows_per_band
-    sets = full_index(spark, base_dir).groupBy("article_id").agg(F.collect_set("term").alias("terms"))
+    per_article = full_index(spark, base_dir).groupBy("article_id").agg(
+        F.array_sort(F.collect_set("term")).alias("terms"))
+    members = per_article.join(
+        per_article.groupBy("terms").agg(F.min("article_id").alias("rep")), "terms"
+    ).select("rep", "article_id").checkpoint()
+    sets = per_article.join(members.where(F.col("rep") == F.col("article_id")).select("article_id"), "article_id")
+    sets = sets.select(F.col("article_id").alias("rep"), "terms").checkpoint()
     seeds = F.sequence(F.lit(1), F.lit(n))
     signature = F.transform(seeds, lambda s: F.array_min(F.transform("terms", lambda t: F.xxhash64(t, s))))
-    signed = sets.select("article_id", "terms", signature.alias("sig"))
-    buckets = signed.select(
-        "article_id",
+    buckets = sets.select("rep", signature.alias("sig")).select(
+        "rep",
         F.posexplode(
             F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
                         lambda b: F.xxhash64(F.slice("sig", b * rows_per_band + 1, rows_per_band)))
         ).alias("band", "bucket"),
     )
-    a = buckets.withColumnRenamed("article_id", "article_a")
-    b = buckets.withColumnRenamed("article_id", "article_b")
-    candidates = a.join(b, ["band", "bucket"]).where(F.col("article_a") < F.col("article_b")).select(
-        "article_a", "article_b").distinct()
-    ta = sets.select(F.col("article_id").alias("article_a"), F.col("terms").alias("ta"))
-    tb = sets.select(F.col("article_id").alias("article_b"), F.col("terms").alias("tb"))
+    a = buckets.withColumnRenamed("rep", "rep_a")
+    b = buckets.withColumnRenamed("rep", "rep_b")
+    candidates = a.join(b, ["band", "bucket"]).where(F.col("rep_a") < F.col("rep_b")).select(
+        "rep_a", "rep_b").distinct()
+    ta = sets.select(F.col("rep").alias("rep_a"), F.col("terms").alias("ta"))
+    tb = sets.select(F.col("rep").alias("rep_b"), F.col("terms").alias("tb"))
     inter = F.size(F.array_intersect("ta", "tb"))
     union = F.size(F.array_union("ta", "tb"))
-    return (
-        candidates.join(ta, "article_a").join(tb, "article_b")
-        .select("article_a", "article_b", (inter / union).alias("similarity"))
+    similar = (
+        candidates.join(ta, "rep_a").join(tb, "rep_b")
+        .select("rep_a", "rep_b", (inter / union).alias("similarity"))
         .where(F.col("similarity") >= F.lit(threshold))
     )
+    ma = members.select(F.col("rep").alias("rep_a"), F.col("article_id").alias("x"))
+    mb = members.select(F.col("rep").alias("rep_b"), F.col("article_id").alias("y"))
+    across = similar.join(ma, "rep_a").join(mb, "rep_b").select(
+        F.least("x", "y").alias("article_a"), F.greatest("x", "y").alias("article_b"), "similarity")
+    within = (
+        ma.join(members.select(F.col("rep").alias("rep_a"), F.col("article_id").alias("y")), "rep_a")
+        .where(F.col("x") < F.col("y"))
+        .select(F.col("x").alias("article_a"), F.col("y").alias("article_b"), F.lit(1.0).alias("similarity"))
+    )
+    return across.unionByName(within)
+
+
+# A pair block of one article holds at most about this many term pairs.
+PAIR_BLOCK_TERMS = 1000
 
 
 def cooccurring_terms(spark: SparkSession, base_dir: str, m: int = 50) -> DataFrame:
     """Pairs of non-empty terms held together by at least m articles.
 
     A pair can only reach m articles if both terms do, so only terms with df >= m
-    are paired (a-priori pruning) before counting pairs per article.
+    are paired (a-priori pruning). Pairs are counted per block of an article's
+    term-by-term square: an article with k such terms is cut into
+    s = ceil(k / PAIR_BLOCK_TERMS) term chunks by a hash of the term, and each of
+    its s * s chunk blocks is joined and counted as its own key, so one very long
+    article spreads over many tasks. Counts are combined within each task before
+    the shuffle by (term_a, term_b).
     """
     index = full_index(spark, base_dir).where(F.col("term") != "").select("term", "article_id")
     frequent = index.groupBy("term").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") >= m).select("term")
     held = index.join(frequent, "term", "left_semi")
-    a = held.withColumnRenamed("term", "term_a")
-    b = held.withColumnRenamed("term", "term_b")
+    chunks = held.groupBy("article_id").agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(PAIR_BLOCK_TERMS))).cast("int").alias("s"))
+    chunked = held.join(chunks, "article_id").withColumn(
+        "chunk", F.pmod(F.xxhash64("term"), F.col("s")).cast("int")).checkpoint()
+    other_chunks = F.explode(F.sequence(F.lit(0), F.col("s") - 1))
+    a = chunked.select("article_id", F.col("chunk").alias("ca"), other_chunks.alias("cb"),
+                       F.col("term").alias("term_a"))
+    b = chunked.select("article_id", other_chunks.alias("ca"), F.col("chunk").alias("cb"),
+                       F.col("term").alias("term_b"))
     return (
-        a.join(b, "article_id")
+        a.join(b, ["article_id", "ca", "cb"])
         .where(F.col("term_a") < F.col("term_b"))
         .groupBy("term_a", "term_b")
         .agg(F.count(F.lit(1)).alias("n_articles"))
