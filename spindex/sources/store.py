@@ -164,7 +164,11 @@ class IndexStore:
         now = int(time.time() * 1000)
         self._log([(n, "started", None, None, fingerprint, run_id, now) for n in names])
         n_files = n_files or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        laid_out = postings.select("index_name", "term", "article_id", "tf").repartitionByRange(
+        # Range partitioning samples its input in a job of its own; materializing
+        # the postings first keeps that sample (and the row counts below) from
+        # re-running the text analysis that produced them.
+        built = postings.select("index_name", "term", "article_id", "tf").checkpoint()
+        laid_out = built.repartitionByRange(
             n_files, "index_name", "term", "article_id"
         ).sortWithinPartitions("index_name", "term", "article_id")
         (
@@ -175,11 +179,7 @@ class IndexStore:
         )
         counts = {
             r["index_name"]: r["n"]
-            for r in self.read_all()
-            .where(F.col("index_name").isin(names))
-            .groupBy("index_name")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .collect()
+            for r in built.groupBy("index_name").agg(F.count(F.lit(1)).alias("n")).collect()
         }
         done = int(time.time() * 1000)
         self._log([(n, "done", counts.get(n, 0), self._folder_bytes(n) if counts.get(n) else None,
