@@ -269,7 +269,8 @@ def phrase_search(spark: SparkSession, base_dir: str, phrases: DataFrame, size_c
     sizes = sizes or [DEFAULT_SIZE]
     store = ensure_indexes(spark, base_dir, sizes)
     index = store.read_sizes(sizes)
-    keyed = phrases.select(key_col, size_col.alias("size"), query_term_set(F.col("phrase"), stops).alias("terms"))
+    staged = phrases.select(key_col, size_col.alias("size"), "phrase")
+    keyed = with_query_terms(staged, stops).select(key_col, "size", "terms")
     keys = keyed.where(F.size("terms") > 0).select(*KEY).distinct()
     known, matches = divide(key_terms(keys, KEY), index, KEY, ["size"])
     return keyed, known, matches
