@@ -125,6 +125,46 @@ def term_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     return req_terms.join(found, ["size", "term"]).select("request_id", "term", "article_id", "tf")
 
 
+def request_index_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well each index of the series covers what users search for.
+
+    Per valid slice size: n_query_terms distinct terms over all logged request
+    phrases, n_known_terms of them present in that index, and known_share; plus
+    n_requests (distinct requests with at least one term) and n_answerable, those
+    with at least one term the index knows. Shows which slice sizes are worth
+    keeping: beyond some size, more articles add few of the terms users ask for.
+    """
+    sizes, _ = requested_sizes(spark, base_dir)
+    stops = stop_words(spark)
+    store = ensure_indexes(spark, base_dir, sizes)
+    index = store.read_sizes(sizes)
+    reqs = with_query_terms(requests(spark, base_dir).select("request_id", "phrase"), stops)
+    req_terms = reqs.select("request_id", F.explode("terms").alias("term"))
+    qterms = req_terms.select("term").distinct()
+    size_list = F.explode(F.array(*[F.lit(s).cast("long") for s in sizes])).alias("size")
+    wanted = qterms.select(size_list, "term")
+    known = lookup(wanted, index, ["size"]).select("size", "term").distinct()
+    term_counts = wanted.join(known.withColumn("known", F.lit(1)), ["size", "term"], "left").groupBy("size").agg(
+        F.count(F.lit(1)).alias("n_query_terms"), F.count("known").alias("n_known_terms"))
+    n_requests = reqs.where(F.size("terms") > 0).count()
+    answerable = (
+        req_terms.join(known, "term").select("size", "request_id").distinct()
+        .groupBy("size").agg(F.count(F.lit(1)).alias("n_answerable"))
+    )
+    every_size = spark.createDataFrame([(s,) for s in sizes], "size long")
+    return (
+        every_size.join(term_counts, "size", "left").join(answerable, "size", "left")
+        .select(
+            "size",
+            F.coalesce("n_query_terms", F.lit(0)).cast("long").alias("n_query_terms"),
+            F.coalesce("n_known_terms", F.lit(0)).cast("long").alias("n_known_terms"),
+            (F.coalesce("n_known_terms", F.lit(0)) / F.col("n_query_terms")).alias("known_share"),
+            F.lit(n_requests).cast("long").alias("n_requests"),
+            F.coalesce("n_answerable", F.lit(0)).cast("long").alias("n_answerable"),
+        )
+    )
+
+
 def search_results_with_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     from spindex.operators.corpus import latest_rows
 
