@@ -351,6 +351,23 @@ def search_prefixes(spark: SparkSession, base_dir: str) -> DataFrame:
         F.coalesce("n_matches", F.lit(0)).cast("long").alias("n_matches"))
 
 
+def search_prefix_term_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(sweep_id, length, n_terms, n_known) for every word prefix of every sweep
+    phrase: its distinct query terms and how many of them the default index knows.
+
+    Read next to search_prefixes, it shows why match counts stop shrinking as a
+    prefix grows: added words that are stop words or unknown terms do not narrow
+    the search.
+    """
+    prefixes = query_prefixes(spark, base_dir).select(
+        F.struct("sweep_id", "length").alias("k"), F.col("prefix").alias("phrase"))
+    keyed, known, _ = phrase_search(spark, base_dir, prefixes, F.lit(DEFAULT_SIZE).cast("long"), key_col="k")
+    return keyed.join(known.select(*KEY, "n_known"), KEY, "left").select(
+        F.col("k.sweep_id").alias("sweep_id"), F.col("k.length").alias("length"),
+        F.size("terms").cast("long").alias("n_terms"),
+        F.coalesce("n_known", F.lit(0)).cast("long").alias("n_known"))
+
+
 def _phrase_by_size(spark: SparkSession, base_dir: str):
     sizes, _ = requested_sizes(spark, base_dir)
     phrases = read_table(spark, base_dir, "search_requests", ["phrase"]).where(

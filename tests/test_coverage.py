@@ -33,3 +33,15 @@ def test_request_index_coverage_matches_brute_force(spark, tables, stops):
         assert row.known_share == pytest.approx(len(all_terms & vocab) / len(all_terms))
         assert row.n_requests == n_requests
         assert row.n_answerable == sum(1 for t in terms.values() if t & vocab)
+
+
+def test_prefix_term_growth_matches_brute_force(spark, tables, stops):
+    vocab = {t for (t, _) in brute.index(brute.load(tables, "articles"), stops, 1100)}
+    prefixes = {(r.sweep_id, r.length): r.prefix for r in search_jobs.query_prefixes(spark, tables).collect()}
+    got = {(r.sweep_id, r.length): (r.n_terms, r.n_known)
+           for r in search_jobs.search_prefix_term_growth(spark, tables).collect()}
+    expected = {}
+    for key, prefix in prefixes.items():
+        terms = set(brute.analyze(prefix, stops))
+        expected[key] = (len(terms), len(terms & vocab))
+    assert got == expected
