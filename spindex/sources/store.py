@@ -100,10 +100,21 @@ def source_fingerprint(spark: SparkSession, path: str) -> str:
     )
 
 
+def use_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint()`` at the shared folder named by
+    ``spark.checkpoint.dir`` when the session set it only as a runtime setting."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if root:
+            sc.setCheckpointDir(root)
+
+
 class IndexStore:
     """Reads and writes the stored indexes of one store root."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
+        use_checkpoint_dir(spark)
         self.spark = spark
         self.root = root or store_root(spark)
         self.indexes_path = os.path.join(self.root, "indexes")
