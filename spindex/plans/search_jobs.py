@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from spindex.functions.text import normal_form, raw_words, stop_words
-from spindex.operators.search import divide, key_terms, lookup, query_term_set, with_query_terms
+from spindex.operators.search import divide, key_terms, lookup, narrow_to_terms, with_query_terms
 from spindex.plans.indexing import DEFAULT_SIZE, ensure_indexes, requested_sizes
 from spindex.sources.store import index_name, store_root
 from spindex.sources.tables import read_table
@@ -55,6 +55,9 @@ class RequestSearch:
         keys = routed.select(*KEY).distinct().withColumn("qid", F.monotonically_increasing_id()).checkpoint()
         self.routed = routed.select("request_id", "client_id", *KEY).join(keys, KEY)
         self.qterms = key_terms(keys, ["qid", *KEY])
+        # Small request sets (a streaming micro-batch, a short log) read only the
+        # row groups of their terms.
+        self.index = narrow_to_terms(self.index, self.qterms)
         known, matches = divide(self.qterms.select("qid", "size", "term"), self.index, ["qid", "size"],
                                 ["size"], require_all)
         self.known = keys.join(known.drop("size"), "qid")
@@ -312,7 +315,8 @@ def phrase_search(spark: SparkSession, base_dir: str, phrases: DataFrame, size_c
     staged = phrases.select(key_col, size_col.alias("size"), "phrase")
     keyed = with_query_terms(staged, stops).select(key_col, "size", "terms")
     keys = keyed.where(F.size("terms") > 0).select(*KEY).distinct()
-    known, matches = divide(key_terms(keys, KEY), index, KEY, ["size"])
+    qterms = key_terms(keys, KEY)
+    known, matches = divide(qterms, narrow_to_terms(index, qterms), KEY, ["size"])
     return keyed, known, matches
 
 
