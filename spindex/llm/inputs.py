@@ -50,3 +50,9 @@ def labelled_sample(
     if picked is None:
         return usable.join(known, "doc_id").select("label", "text").limit(0)
     return usable.join(F.broadcast(picked), "doc_id").select("doc_id", "label", "text")
+
+
+def class_shares(classes: DataFrame) -> dict:
+    """The share of each label among all labelled rows."""
+    counts = dict(classes.where(F.col("label").isNotNull()).groupBy("label").count().collect())
+    return {label: n / sum(counts.values()) for label, n in counts.items()}
