@@ -1,28 +1,36 @@
 """Token ids of whole texts with a public subword tokenizer.
 
 A subword tokenizer of the supported kinds never joins characters across the gap
-between a word and the white space after it. Texts are therefore cut at those gaps,
-and each distinct piece is encoded once per task and looked up afterwards.
+between a word and the white space or ASCII sign after it. Texts are therefore cut at
+those places, and each distinct piece is encoded once per task and looked up afterwards.
 """
 
 from __future__ import annotations
 
 import os
 import re
-
-import numpy as np
+from array import array
+from itertools import chain
 
 # The white space of the tokenizers' split patterns (Unicode White_Space).
 SPACE = "".join(
     map(chr, (*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 )
-PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+# A word that an ASCII sign follows, or white space and what follows up to the next gap.
+PIECE = re.compile(f"[{SPACE}]*[^\\W_]++(?=[\0-\x7f]|\\Z)|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+WHOLE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 GAP = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])")
 SLICE_CHARS = 1 << 20
 
 
+def split(text: str) -> list[str]:
+    """Pieces of a text that no token crosses."""
+    # Some split patterns keep the names of special tokens, as in <|this|>, in one part.
+    return (WHOLE if "<|" in text else PIECE).findall(text)
+
+
 class Encoder:
-    """Encodes texts to little-endian unsigned 32-bit ids; keeps ``keep`` pieces at most."""
+    """Encodes texts to little-endian unsigned 32-bit ids; keeps about ``keep`` pieces."""
 
     def __init__(self, path: str, keep: int = 600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -35,29 +43,14 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for a null or empty one."""
-        return [b"".join(self._slice(part) for part in slices(text)) if text else b"" for text in texts]
-
-    def learn(self, texts: list[str | None]) -> None:
-        """Encode the unknown pieces of many texts in one call, before ``encode``."""
         if len(self.known) > self.keep:
             self.known.clear()
-        unknown: set[str] = set()
-        for text in texts:
-            if text and len(text) <= SLICE_CHARS:
-                unknown.update(PIECE.findall(text))
-        self._add([p for p in unknown if p not in self.known])
-
-    def _add(self, pieces: list[str]) -> None:
-        for piece, found in zip(pieces, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, "<u4").tobytes()
-
-    def _slice(self, text: str) -> bytes:
-        pieces, known = PIECE.findall(text), self.known
-        try:
-            return b"".join([known[p] for p in pieces])
-        except KeyError:
-            self._add([p for p in dict.fromkeys(pieces) if p not in known])
-            return b"".join([known[p] for p in pieces])
+        pieces = [[split(part) for part in slices(text)] if text else [] for text in texts]
+        new = list(set().union(*chain.from_iterable(pieces)).difference(self.known))
+        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[piece] = array("I", found.ids).tobytes()
+        get = self.known.__getitem__
+        return [b"".join(map(get, chain.from_iterable(parts))) for parts in pieces]
 
 
 def slices(text: str):
@@ -72,9 +65,12 @@ def slices(text: str):
     yield text[at:] if at else text
 
 
-def encoded(encoder: Encoder, texts: list[str | None], group: int = 256):
-    """Yield the ids of each text in order, learning new pieces group by group."""
-    for i in range(0, len(texts), group):
-        part = texts[i : i + group]
-        encoder.learn(part)
-        yield from encoder.encode(part)
+def encoded(encoder: Encoder, texts: list[str | None], group: int = 512):
+    """Yield the ids of each text in order, encoding about a slice of text at a time."""
+    at, chars = 0, 0
+    for i, text in enumerate(texts):
+        chars += len(text or "")
+        if chars >= SLICE_CHARS or i - at >= group:
+            yield from encoder.encode(texts[at : i + 1])
+            at, chars = i + 1, 0
+    yield from encoder.encode(texts[at:])
