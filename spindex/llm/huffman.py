@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from spindex.llm.inputs import map_arrow, read
-from spindex.llm.tokens import Encoder, encoded
+from spindex.llm.tokens import encoded, worker_encoder
 from spindex.sources.scratch import materialized, shared_dir
 
 BLOCK = 512
@@ -135,7 +135,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, vocabulary: int)
     width = "<u2" if vocabulary <= 1 << 16 else "<u4"
 
     def run(batches):
-        encoder = Encoder(tokenizer_path)
+        encoder = worker_encoder(tokenizer_path)
         end = end_id.to_bytes(4, "little")
         for batch in batches:
             ids = [
@@ -190,36 +190,30 @@ def write_tokens(
 
         def code(batches):
             codec = Codec(lengths, limit)
+            part, before = TaskContext.get().partitionId(), 0
             for batch in batches:
                 ids = [np.frombuffer(i.as_buffer(), width) for i in batch.column(1)]
                 coded = [codec.encode(i) for i in ids]
+                tokens = np.array([len(i) for i in ids], np.int64)
+                first = before + np.cumsum(tokens) - tokens
+                before += int(tokens.sum())
                 yield pa.RecordBatch.from_arrays(
                     [
+                        pa.array(np.full(len(ids), part, np.int32)),
+                        pa.array(first),
                         batch.column(0),
-                        pa.array([len(i) for i in ids], pa.int64()),
+                        pa.array(tokens),
                         pa.array([c[1] for c in coded], pa.list_(pa.int64())),
                         pa.array([c[0] for c in coded], pa.binary()),
                     ],
-                    names=["doc_id", "tokens", "checkpoints", "payload"],
-                )
-
-        def place(batches):
-            part, before = TaskContext.get().partitionId(), 0
-            for batch in batches:
-                tokens = batch.column(1).to_numpy()
-                first = before + np.cumsum(tokens) - tokens
-                before += int(tokens.sum())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(tokens), part, np.int32)), pa.array(first), *batch.columns],
-                    names=["part", "first", *batch.schema.names],
+                    names=["part", "first", "doc_id", "tokens", "checkpoints", "payload"],
                 )
 
-        columns = "doc_id long, tokens long, checkpoints array<long>, payload binary"
+        columns = "part int, first long, doc_id long, tokens long, checkpoints array<long>, payload binary"
         (
-            tokenized.mapInArrow(code, columns)
-            .repartitionByRange("doc_id")
+            tokenized.repartitionByRange("doc_id")
             .sortWithinPartitions("doc_id")
-            .mapInArrow(place, f"part int, first long, {columns}")
+            .mapInArrow(code, columns)
             .write.option("compression", "none")
             .parquet(f"{path}/documents")
         )

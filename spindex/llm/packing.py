@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindex.llm.inputs import map_arrow, read
-from spindex.llm.tokens import Encoder, encoded
+from spindex.llm.tokens import encoded, worker_encoder
 
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -48,7 +48,7 @@ def pack_documents(
         raise ValueError("max_length must be a power of two")
 
     def pieces(batches):
-        encoder = Encoder(tokenizer_path)
+        encoder = worker_encoder(tokenizer_path)
         task = TaskContext.get().partitionId() << 33
         made = [0] * max_length.bit_length()
         end = end_id.to_bytes(4, "little")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindex.llm.inputs import map_arrow
-from spindex.llm.tokens import GAP, SPACE, Encoder, encoded
+from spindex.llm.tokens import GAP, SPACE, encoded, worker_encoder
 from spindex.sources.scratch import materialize
 
 SEGMENT = 512
@@ -102,7 +102,7 @@ def count_segments(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """
 
     def run(batches):
-        encoder = Encoder(tokenizer_path)
+        encoder = worker_encoder(tokenizer_path)
         for batch in batches:
             lengths, tokens = [], []
             for text in batch.column(1).to_pylist():
@@ -154,7 +154,7 @@ def apply_edits(docs: DataFrame, kept: DataFrame, edits: DataFrame, tokenizer_pa
     )
 
     def run(batches):
-        encoder = Encoder(tokenizer_path)
+        encoder = worker_encoder(tokenizer_path)
 
         def count(text: str) -> int:
             return len(encoder.encode([text])[0]) // 4

@@ -2,7 +2,7 @@
 
 A subword tokenizer of the supported kinds never joins characters across the gap
 between a word and the white space or ASCII sign after it. Texts are therefore cut at
-those places, and each distinct piece is encoded once per task and looked up afterwards.
+those places, and each distinct piece is encoded once per worker and looked up afterwards.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from functools import lru_cache
 from itertools import chain
 
 # The white space of the tokenizers' split patterns (Unicode White_Space).
@@ -32,7 +33,7 @@ def split(text: str) -> list[str]:
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids; keeps about ``keep`` pieces."""
 
-    def __init__(self, path: str, keep: int = 600_000):
+    def __init__(self, path: str, keep: int = 700_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -53,6 +54,12 @@ class Encoder:
         return [b"".join(map(get, chain.from_iterable(parts))) for parts in pieces]
 
 
+@lru_cache(1)
+def worker_encoder(path: str) -> Encoder:
+    """One encoder per Python worker, so that later tasks find the pieces of earlier ones."""
+    return Encoder(path)
+
+
 def slices(text: str):
     """Cut a very long text at gaps into slices that fit in memory as pieces."""
     at = 0
