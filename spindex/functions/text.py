@@ -19,6 +19,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+
+from spindex.sources.scratch import shared_dir
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, StringType
 
@@ -98,6 +100,7 @@ def stop_words(spark: SparkSession) -> list[str]:
     from pyspark.ml.feature import StopWordsRemover
 
     ship_package(spark)
+    shared_dir(spark)
     return list(StopWordsRemover.loadDefaultStopWords("english"))
 
 

@@ -141,14 +141,11 @@ def latest_rows(rows: DataFrame, columns=("revision_id", "load_seq", "text"),
 
 
 def latest_per_article(rows: DataFrame) -> DataFrame:
-    """Latest delivery per article plus the number of distinct deliveries."""
-    winner = F.max_by(F.struct("revision_id", "text", "load_seq"), F.col("load_seq"))
-    return rows.groupBy("article_id").agg(
-        winner.alias("w"), F.count_distinct("load_seq").alias("n_deliveries")
-    ).select(
-        "article_id",
-        F.col("w.revision_id").alias("revision_id"),
-        F.col("w.load_seq").alias("load_seq"),
-        F.col("w.text").alias("text"),
-        "n_deliveries",
+    """Latest delivery per article plus the number of distinct deliveries.
+
+    The deliveries are counted without their texts, which only the latest-text
+    aggregation shuffles, one per article and task."""
+    counts = rows.groupBy("article_id").agg(F.count_distinct("load_seq").alias("n_deliveries"))
+    return latest_rows(rows, ("revision_id", "load_seq", "text")).join(counts, "article_id").select(
+        "article_id", "revision_id", "load_seq", "text", "n_deliveries"
     )

@@ -1,9 +1,7 @@
 """From texts to postings: the inverted index as flat (term, article_id, tf) rows.
 
 Posting rows are grouped by (term, article_id), never by term alone, so a term held
-by most articles never becomes one huge group. The grouping key contains
-article_id, so when the texts are already hash-partitioned by article_id (as the
-latest-text aggregation leaves them) no further shuffle is needed.
+by most articles never becomes one huge group.
 """
 
 from __future__ import annotations
@@ -13,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spindex.functions.text import analyze, stem_word, tokenize
 from spindex.operators.corpus import Cutoff, latest_rows
+from spindex.sources.scratch import materialize
 
 
 def term_lists(texts: DataFrame, stops: list[str], key: str = "article_id") -> DataFrame:
@@ -27,12 +26,15 @@ def occurrences(texts: DataFrame, stops: list[str], key: str = "article_id") ->
 
 
 def postings(texts: DataFrame, stops: list[str], key: str = "article_id") -> DataFrame:
-    """(term, key, tf) for texts (key, text)."""
-    return (
-        occurrences(texts, stops, key)
-        .groupBy("term", key)
-        .agg(F.count(F.lit(1)).alias("tf"))
-    )
+    """(term, key, tf) for texts (key, text).
+
+    Words are counted per text first. Each distinct word of all texts is then stemmed
+    once and joined back, so the stemmer's work grows with the vocabulary only.
+    """
+    words = texts.select(key, F.explode(tokenize(F.col("text"))).alias("word")).where(~F.col("word").isin(stops))
+    counts = materialize(words.groupBy("word", key).agg(F.count(F.lit(1)).alias("n")))
+    stems = counts.select("word").distinct().select("word", stem_word(F.col("word")).alias("term"))
+    return counts.join(stems, "word").groupBy("term", key).agg(F.sum("n").alias("tf"))
 
 
 def slice_postings(rows: DataFrame, stops: list[str]) -> DataFrame:

@@ -51,21 +51,6 @@ def key_terms(keys: DataFrame, key_cols: list[str]) -> DataFrame:
     return keys.select(*key_cols, F.explode("terms").alias("term"))
 
 
-# Searches with at most this many distinct query terms also filter the index scan
-# by a literal term list, which Parquet min/max statistics of the term-sorted
-# index turn into skipped row groups.
-PUSHDOWN_TERMS = 1000
-
-
-def narrow_to_terms(index: DataFrame, qterms: DataFrame, limit: int = PUSHDOWN_TERMS) -> DataFrame:
-    """index restricted to the query terms by a literal IN filter when there are
-    at most ``limit`` distinct terms (checked with a bounded fetch); else index."""
-    terms = [r["term"] for r in qterms.select("term").distinct().limit(limit + 1).collect()]
-    if len(terms) > limit:
-        return index
-    return index.where(F.col("term").isin(terms))
-
-
 def lookup(qterms: DataFrame, index: DataFrame, on: list[str]) -> DataFrame:
     """Postings (on..., term, article_id, tf) of the terms that some query uses."""
     wanted = qterms.select(*on, "term").distinct()

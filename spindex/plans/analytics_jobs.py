@@ -5,7 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from spindex.sources.scratch import materialize
 from spindex.functions.text import stop_words
 from spindex.operators.search import query_term_set
 from spindex.plans.corpus_jobs import default_index
@@ -161,28 +163,32 @@ def cooccurring_terms(spark: SparkSession, base_dir: str, m: int = 50) -> DataFr
 
 
 def article_topic_clusters(spark: SparkSession, base_dir: str, k: int = 20, top_n: int = 5,
-                           seed: int = 7) -> DataFrame:
+                           seed: int = 7, features: int = 1 << 18) -> DataFrame:
     """Cluster articles by their TF-IDF term vectors with k-means.
 
-    Returns (article_id, topic, topic_terms): the article's cluster and the terms
-    weighing most in that cluster's centre, as a label for browsing.
+    All terms count; they are hashed to ``features`` dimensions, so the centres stay
+    small whatever the vocabulary. Returns (article_id, topic, topic_terms): the
+    article's cluster and the terms that mark it most, as a label for browsing.
     """
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
+    from pyspark.ml.feature import IDF, HashingTF, Normalizer
 
-    index = full_index(spark, base_dir).where(F.col("term") != "")
+    index = full_index(spark, base_dir).where(F.col("term") != "").select("term", "article_id")
     docs = index.groupBy("article_id").agg(F.collect_list("term").alias("terms"))
-    cv = CountVectorizer(inputCol="terms", outputCol="tf", vocabSize=1 << 16, minDF=2.0).fit(docs)
-    tf = cv.transform(docs)
+    tf = HashingTF(inputCol="terms", outputCol="tf", numFeatures=features).transform(docs)
     tfidf = IDF(inputCol="tf", outputCol="tfidf").fit(tf).transform(tf)
     unit = Normalizer(inputCol="tfidf", outputCol="features").transform(tfidf)
     n_docs = unit.count()
     model = KMeans(k=max(1, min(k, n_docs)), seed=seed, featuresCol="features", predictionCol="topic").fit(unit)
-    vocab = cv.vocabulary
-    labels = []
-    for topic, centre in enumerate(model.clusterCenters()):
-        order = centre.argsort()[::-1][:top_n]
-        labels.append((topic, [vocab[i] for i in order if centre[i] > 0]))
-    label_df = spark.createDataFrame(labels, "topic int, topic_terms array<string>")
-    return model.transform(unit).select("article_id", F.col("topic").cast("int")).join(
-        F.broadcast(label_df), "topic").select("article_id", "topic", "topic_terms")
+    topics = materialize(model.transform(unit).select("article_id", F.col("topic").cast("int").alias("topic")))
+    # A term labels the topic whose articles hold it far more often than all articles do.
+    spread = index.groupBy("term").agg(F.count("*").alias("df"))
+    weight = F.col("n") * F.log(F.lit(n_docs + 1) / F.col("df"))
+    ranked = (
+        index.join(topics, "article_id").groupBy("topic", "term").agg(F.count("*").alias("n")).join(spread, "term")
+        .withColumn("rank", F.row_number().over(Window.partitionBy("topic").orderBy(weight.desc(), "term")))
+        .where(F.col("rank") <= top_n)
+    )
+    labels = ranked.groupBy("topic").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("rank", "term"))), lambda r: r["term"]).alias("topic_terms"))
+    return topics.join(F.broadcast(labels), "topic", "left").select("article_id", "topic", "topic_terms")

@@ -6,7 +6,7 @@ returns a DataFrame; jobs that must persist something write it to the store.
 
 from __future__ import annotations
 
-import os
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +30,11 @@ from spindex.operators.postings import distinct_postings as postings_from_lists
 from spindex.operators.postings import posting_lists as lists_of
 from spindex.operators.postings import term_lists
 from spindex.plans.indexing import DEFAULT_SIZE, ensure_indexes, full_index
-from spindex.sources.store import IndexStore, index_name, store_root
+from spindex.sources.store import index_name, new_folder
 from spindex.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def articles(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "articles")
@@ -73,7 +75,7 @@ def export_corpus_json(spark: SparkSession, base_dir: str, n: int = 1000,
     """Raw text of the articles among the first n rows as JSON Lines; returns the rows."""
     rows = corpus_head(spark, base_dir, n)
     dump = latest_rows(rows, ("revision_id", "load_seq", "text")).select("article_id", "text")
-    out_dir = out_dir or os.path.join(store_root(spark), "corpus_json")
+    out_dir = out_dir or new_folder(spark, base_dir, "corpus_json")
     dump.write.mode("overwrite").option("ignoreNullFields", "false").json(out_dir)
     return spark.read.schema("article_id long, text string").json(out_dir)
 
@@ -93,16 +95,14 @@ def validate_articles(spark: SparkSession, base_dir: str, out_dir: str | None =
         .select("revision_id", "article_id", "n_copies", reason.alias("reason"))
         .select("revision_id", "article_id", "n_copies", F.col("reason").isNull().alias("valid"), "reason")
     )
-    out_dir = out_dir or os.path.join(store_root(spark), "quarantine_articles")
+    out_dir = out_dir or new_folder(spark, base_dir, "quarantine_articles")
     checked.where(~F.col("valid")).write.mode("overwrite").parquet(out_dir)
+    counts = checked.groupBy("reason").agg(F.count(F.lit(1)).alias("n_revisions"))
+    for row in counts.collect():  # one per reason
+        log.info("%d revisions: %s", row["n_revisions"], row["reason"] or "valid")
     return checked
 
 
-def validation_counts(checked: DataFrame) -> DataFrame:
-    """Rows per reason of a validate_articles result."""
-    return checked.groupBy("reason").agg(F.count(F.lit(1)).alias("n_revisions"))
-
-
 def article_revision_history(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = articles(spark, base_dir)
     return rows.groupBy("article_id").agg(

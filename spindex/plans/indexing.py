@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindex.functions.text import stop_words
-from spindex.operators.corpus import Cutoff, load_order_cutoffs, validate_size
+from spindex.operators.corpus import load_order_cutoffs, validate_size
 from spindex.operators.postings import postings, series_postings
 from spindex.operators.corpus import latest_rows
 from spindex.sources.store import (
@@ -62,7 +62,7 @@ def build_sizes(spark: SparkSession, base_dir: str, sizes: list[int],
     """Build and store the indexes of the given slice sizes in one job."""
     for s in sizes:
         validate_size(s)
-    store = store or IndexStore(spark)
+    store = store or IndexStore(spark, base_dir)
     if not sizes:
         return store
     rows = corpus_rows(spark, base_dir)
@@ -89,7 +89,7 @@ def complete_sizes(spark: SparkSession, base_dir: str, sizes: list[int],
 
 def ensure_indexes(spark: SparkSession, base_dir: str, sizes: list[int]) -> IndexStore:
     """Make sure the indexes of these sizes are stored; build only what is missing."""
-    store = IndexStore(spark)
+    store = IndexStore(spark, base_dir)
     have = complete_sizes(spark, base_dir, sizes, store)
     missing = [s for s in sizes if s not in have]
     if missing:
@@ -97,10 +97,6 @@ def ensure_indexes(spark: SparkSession, base_dir: str, sizes: list[int]) -> Inde
     return store
 
 
-def series_catalog(spark: SparkSession, sizes: list[int]) -> DataFrame:
-    return spark.createDataFrame([(s, index_name(s)) for s in sizes], "size long, index_name string")
-
-
 # -- jobs ---------------------------------------------------------------------
 
 def build_index(spark: SparkSession, base_dir: str, n: int | None = DEFAULT_SIZE) -> DataFrame:
@@ -115,7 +111,7 @@ def build_index(spark: SparkSession, base_dir: str, n: int | None = DEFAULT_SIZE
 
 def build_full_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Inverted index of the whole corpus, stored as ``generated_index_all``."""
-    store = IndexStore(spark)
+    store = IndexStore(spark, base_dir)
     rows = corpus_rows(spark, base_dir)
     built = postings(latest_rows(rows), stop_words(spark))
     store.write(built.withColumn("index_name", F.lit(FULL_INDEX_NAME)), [FULL_INDEX_NAME],
@@ -125,7 +121,7 @@ def build_full_index(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def full_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored whole-corpus index, built first if missing or stale."""
-    store = IndexStore(spark)
+    store = IndexStore(spark, base_dir)
     if FULL_INDEX_NAME in store.intact(corpus_fingerprint(spark, base_dir)):
         return store.read(FULL_INDEX_NAME)
     return build_full_index(spark, base_dir)
@@ -134,14 +130,14 @@ def full_index(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_index_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build every valid size of slice_sizes, then write the catalog.
 
-    Rejected sizes (below 1 or null) are logged and recorded in the store.
+    Rejected sizes (below 1 or null) are logged.
     Returns (size, term, article_id, tf) over all built sizes.
     """
     sizes, rejected = requested_sizes(spark, base_dir)
     if rejected:
         log.warning("rejected slice sizes (must be at least 1): %s", rejected)
     store = build_sizes(spark, base_dir, sizes)
-    store.write_catalog(series_catalog(spark, sizes))
+    store.write_catalog(sizes)
     return store.read_sizes(sizes)
 
 
@@ -152,11 +148,11 @@ def resume_index_series(spark: SparkSession, base_dir: str) -> DataFrame:
     sizes, rejected = requested_sizes(spark, base_dir)
     if rejected:
         log.warning("rejected slice sizes (must be at least 1): %s", rejected)
-    store = IndexStore(spark)
+    store = IndexStore(spark, base_dir)
     have = complete_sizes(spark, base_dir, sizes, store)
     missing = [s for s in sizes if s not in have]
     build_sizes(spark, base_dir, missing, store)
-    store.write_catalog(series_catalog(spark, sizes))
+    store.write_catalog(sizes)
     return spark.createDataFrame([(s, s in missing) for s in sizes], "size long, rebuilt boolean")
 
 
@@ -164,18 +160,15 @@ def write_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the catalog of the series once all its indexes exist; return it."""
     sizes, _ = requested_sizes(spark, base_dir)
     store = ensure_indexes(spark, base_dir, sizes)
-    store.write_catalog(series_catalog(spark, sizes))
+    store.write_catalog(sizes)
     return store.read_catalog()
 
 
 def catalog_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every cataloged index as one table (size, term, article_id, tf)."""
     write_catalog(spark, base_dir)
-    store = IndexStore(spark)
-    catalog = store.read_catalog()
-    return store.read_all().join(F.broadcast(catalog), "index_name").select(
-        "size", "term", "article_id", "tf"
-    )
+    store = IndexStore(spark, base_dir)
+    return store.read_sizes([r["size"] for r in store.read_catalog().collect()])
 
 
 def index_scan(spark: SparkSession, base_dir: str, size: int = DEFAULT_SIZE) -> DataFrame:
@@ -192,11 +185,3 @@ def index_write(spark: SparkSession, base_dir: str, n: int = DEFAULT_SIZE) -> Da
     validate_size(n)
     store = build_sizes(spark, base_dir, [n])
     return store.read_sizes([n])
-
-
-def stored_series(spark: SparkSession, base_dir: str, sizes: list[int] | None = None):
-    """(store, sizes, postings(size, term, article_id, tf)) of the series indexes."""
-    if sizes is None:
-        sizes, _ = requested_sizes(spark, base_dir)
-    store = ensure_indexes(spark, base_dir, sizes)
-    return store, sizes, store.read_sizes(sizes)

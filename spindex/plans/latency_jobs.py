@@ -1,84 +1,56 @@
-"""Latency experiments: how search time grows with query length, index size and the
-number of concurrent clients. Each experiment runs whole batches drawn from the
-tables (all sweep prefixes of a length, all distinct phrases, the request log
-split among clients), so the measured work grows with the data.
+"""Latency experiments: how search time grows with query length and index size.
+
+Each experiment searches whole batches drawn from the tables (all sweep prefixes, all
+distinct phrases). The clock covers the analysis of the phrases, the index read and the
+matching; indexes are built before it starts.
 """
 
 from __future__ import annotations
 
 import time
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindex.plans.indexing import DEFAULT_SIZE, requested_sizes
-from spindex.plans.search_jobs import KEY, RequestSearch, phrase_search, query_prefixes, requests
+from spindex.plans.indexing import DEFAULT_SIZE, ensure_indexes, requested_sizes
+from spindex.plans.search_jobs import KEY, phrase_search, query_prefixes
+from spindex.sources.scratch import materialize
 from spindex.sources.tables import read_table
 
 
-def _timed_count(df: DataFrame) -> tuple[int, float]:
+def _timed_search(spark: SparkSession, base_dir: str, phrases: DataFrame, size: int, key: str) -> tuple[int, float]:
+    """Matches of all phrases in one index, and the seconds that the search took."""
     start = time.perf_counter()
-    n = df.count()
+    keyed, _, matches = phrase_search(
+        spark, base_dir, phrases, F.lit(size).cast("long"), key_col=key, sizes=[size])
+    n = keyed.join(matches, KEY).count()
     return n, time.perf_counter() - start
 
 
-def _lengths(max_length: int) -> list[int]:
-    out, n = [], 1
-    while n < max_length:
-        out.append(n)
-        n *= 2
-    return out + [max_length]
-
-
 def latency_by_query_length(spark: SparkSession, base_dir: str) -> DataFrame:
-    """(length, n_queries, n_matches, seconds): all sweep prefixes of one length
-    searched as one batch against the default index, for doubling lengths."""
-    prefixes = query_prefixes(spark, base_dir).cache()
+    """(min_length, max_length, n_queries, n_matches, seconds): every sweep prefix is
+    searched in the default index, those of 1, 2, 3-4, 5-8, ... words as one batch each."""
+    ensure_indexes(spark, base_dir, [DEFAULT_SIZE])
+    prefixes = materialize(query_prefixes(spark, base_dir))
     longest = prefixes.agg(F.max("length")).first()[0] or 0
-    rows = []
-    for length in _lengths(longest) if longest else []:
-        batch = prefixes.where(F.col("length") == length).select(
+    rows, low, high = [], 1, 1
+    while low <= longest:
+        batch = prefixes.where(F.col("length").between(low, high)).select(
             F.struct("sweep_id", "length").alias("k"), F.col("prefix").alias("phrase"))
-        keyed, _, matches = phrase_search(spark, base_dir, batch, F.lit(DEFAULT_SIZE).cast("long"), key_col="k")
-        answers = keyed.join(matches, KEY)
-        n_matches, seconds = _timed_count(answers)
-        rows.append((length, batch.count(), n_matches, seconds))
-    prefixes.unpersist()
-    return spark.createDataFrame(rows, "length int, n_queries long, n_matches long, seconds double")
+        n_matches, seconds = _timed_search(spark, base_dir, batch, DEFAULT_SIZE, "k")
+        rows.append((low, min(high, longest), batch.count(), n_matches, seconds))
+        low, high = high + 1, 2 * high
+    return spark.createDataFrame(
+        rows, "min_length int, max_length int, n_queries long, n_matches long, seconds double")
 
 
 def latency_by_index_size(spark: SparkSession, base_dir: str) -> DataFrame:
     """(size, n_phrases, n_matches, seconds): every distinct request phrase searched
     against one cataloged index at a time."""
     sizes, _ = requested_sizes(spark, base_dir)
-    phrases = read_table(spark, base_dir, "search_requests", ["phrase"]).where(
-        F.col("phrase").isNotNull()).distinct().cache()
+    ensure_indexes(spark, base_dir, sizes)
+    phrases = materialize(
+        read_table(spark, base_dir, "search_requests", ["phrase"]).where(F.col("phrase").isNotNull()).distinct())
     n_phrases = phrases.count()
-    rows = []
-    for size in sizes:
-        keyed, _, matches = phrase_search(spark, base_dir, phrases, F.lit(size).cast("long"), sizes=[size])
-        n_matches, seconds = _timed_count(keyed.join(matches, KEY))
-        rows.append((size, n_phrases, n_matches, seconds))
-    phrases.unpersist()
+    rows = [(size, n_phrases, *_timed_search(spark, base_dir, phrases, size, "phrase")) for size in sizes]
     return spark.createDataFrame(rows, "size long, n_phrases long, n_matches long, seconds double")
-
-
-def latency_by_client_count(spark: SparkSession, base_dir: str, client_counts=(1, 2, 4, 8)) -> DataFrame:
-    """(n_clients, n_requests, n_answers, seconds): the request log split into
-    n_clients shares by client_id, each share searched by its own thread as a
-    separate Spark job on the shared session, all at once."""
-    search = RequestSearch(spark, base_dir)
-    n_requests = requests(spark, base_dir).count()
-    rows = []
-    for clients in client_counts:
-        shares = [
-            search.routed.where(F.pmod(F.xxhash64("client_id"), F.lit(clients)) == share)
-            .join(search.key_matches, "qid")
-            for share in range(clients)
-        ]
-        start = time.perf_counter()
-        with ThreadPoolExecutor(max_workers=clients) as pool:
-            answers = sum(pool.map(lambda df: df.count(), shares))
-        rows.append((clients, n_requests, answers, time.perf_counter() - start))
-    return spark.createDataFrame(rows, "n_clients int, n_requests long, n_answers long, seconds double")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spindex.functions.text import WHITESPACE_CHARS, normal_form
 from spindex.plans.indexing import requested_sizes
 from spindex.plans.search_jobs import requests, utc_day
-from spindex.sources.store import store_root
+from spindex.sources.store import new_folder
 from spindex.sources.tables import read_table
 
 REQUEST_COLUMNS = ["request_id", "client_id", "phrase", "index_size", "issued_at", "received_at"]
@@ -36,7 +36,7 @@ def quarantine_requests(spark: SparkSession, base_dir: str, out_dir: str | None
         F.first(F.struct(*[c for c in REQUEST_COLUMNS if c != "request_id"])).alias("r"),
     ).select("request_id", "n_copies", "r.*").withColumn("reason", reason)
     checked = checked.checkpoint() if spark.sparkContext.getCheckpointDir() else checked
-    root = out_dir or store_root(spark)
+    root = out_dir or new_folder(spark, base_dir, "requests")
     checked.where(F.col("reason").isNotNull()).select(*REQUEST_COLUMNS, "reason").write.mode("overwrite").parquet(
         os.path.join(root, "quarantined_requests"))
     checked.where(F.col("reason").isNull()).select(*REQUEST_COLUMNS).write.mode("overwrite").parquet(
@@ -44,17 +44,6 @@ def quarantine_requests(spark: SparkSession, base_dir: str, out_dir: str | None
     return checked.select("request_id", "n_copies", "reason")
 
 
-def hourly_request_counts_batch(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Batch form of the hourly on-time / late request counts."""
-    reqs = requests(spark, base_dir)
-    hour = F.timestamp_micros(F.floor(F.unix_micros("issued_at") / 3_600_000_000) * 3_600_000_000)
-    on_time = (F.unix_micros("received_at") - F.unix_micros("issued_at")) <= F.lit(3_600_000_000)
-    return reqs.groupBy(hour.alias("window_start")).agg(
-        F.count(F.when(on_time, 1)).alias("n_on_time"),
-        F.count(F.when(~on_time, 1)).alias("n_late"),
-    )
-
-
 def arrival_delay_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Per UTC day of issue: request count and approximate delay quantiles.
 

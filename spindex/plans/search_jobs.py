@@ -8,16 +8,15 @@ reduced to distinct (size, term set) keys before touching the index.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from spindex.functions.text import normal_form, raw_words, stop_words
-from spindex.operators.search import divide, key_terms, lookup, narrow_to_terms, with_query_terms
+from spindex.operators.search import divide, key_terms, lookup, with_query_terms
 from spindex.plans.indexing import DEFAULT_SIZE, ensure_indexes, requested_sizes
-from spindex.sources.store import index_name, store_root
+from spindex.sources.store import IndexStore, new_folder
 from spindex.sources.tables import read_table
 
 KEY = ["size", "terms"]
@@ -55,9 +54,6 @@ class RequestSearch:
         keys = routed.select(*KEY).distinct().withColumn("qid", F.monotonically_increasing_id()).checkpoint()
         self.routed = routed.select("request_id", "client_id", *KEY).join(keys, KEY)
         self.qterms = key_terms(keys, ["qid", *KEY])
-        # Small request sets (a streaming micro-batch, a short log) read only the
-        # row groups of their terms.
-        self.index = narrow_to_terms(self.index, self.qterms)
         known, matches = divide(self.qterms.select("qid", "size", "term"), self.index, ["qid", "size"],
                                 ["size"], require_all)
         self.known = keys.join(known.drop("size"), "qid")
@@ -90,9 +86,9 @@ class RequestSearch:
         return self.routed.join(per_key, "qid").select("request_id", "n_matches")
 
 
-def _write_table(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
-    path = os.path.join(store_root(spark), name)
-    df.write.mode("overwrite").parquet(path)
+def _write_table(df: DataFrame, spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    path = new_folder(spark, base_dir, name)
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -100,7 +96,7 @@ def _write_table(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
 
 def search_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     answers = RequestSearch(spark, base_dir).answers()
-    return _write_table(answers, spark, "search_answers")
+    return _write_table(answers, spark, base_dir, "search_answers")
 
 
 def search_batch_require_all(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -175,7 +171,7 @@ def search_results_with_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     arts = read_table(spark, base_dir, "articles", ["article_id", "load_seq", "title", "url", "revision_id"])
     titles = latest_rows(arts, ("load_seq", "title", "url")).select("article_id", "title", "url")
     return _write_table(answers.join(titles, "article_id", "left").select(
-        "request_id", "article_id", "title", "url"), spark, "search_results_with_titles")
+        "request_id", "article_id", "title", "url"), spark, base_dir, "search_results_with_titles")
 
 
 def unknown_query_terms(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -316,16 +312,37 @@ def phrase_search(spark: SparkSession, base_dir: str, phrases: DataFrame, size_c
     keyed = with_query_terms(staged, stops).select(key_col, "size", "terms")
     keys = keyed.where(F.size("terms") > 0).select(*KEY).distinct()
     qterms = key_terms(keys, KEY)
-    known, matches = divide(qterms, narrow_to_terms(index, qterms), KEY, ["size"])
+    known, matches = divide(qterms, index, KEY, ["size"])
     return keyed, known, matches
 
 
-def search_phrase(spark: SparkSession, base_dir: str, phrase: str = "The thth, and THND of erst!",
+def opening_words(spark: SparkSession, base_dir: str, n: int = 4) -> str:
+    """The first words of the first article in load order that has any."""
+    texts = read_table(spark, base_dir, "articles", ["load_seq", "text"])
+    first = texts.where(F.size(raw_words(F.col("text"))) > 0).agg(F.min_by("text", "load_seq")).first()[0]
+    return " ".join((first or "").split()[:n])
+
+
+def search_phrase(spark: SparkSession, base_dir: str, phrase: str | None = None,
                   size: int = DEFAULT_SIZE) -> DataFrame:
-    """Articles holding every known term of one phrase in the index of one size."""
-    one = spark.createDataFrame([(phrase,)], "phrase string")
-    keyed, _, matches = phrase_search(spark, base_dir, one, F.lit(size).cast("long"), sizes=[size])
-    return keyed.join(matches, KEY).select("article_id")
+    """Articles holding every known term of one phrase in the index of one size.
+
+    Without a phrase, the corpus is searched for its own opening words. The default
+    index and those of the series are built on first use; any other size must have
+    been built before, else it is an error. The phrase's few terms go into the index
+    scan as a literal list, so Parquet statistics skip all row groups without them.
+    """
+    sizes, _ = requested_sizes(spark, base_dir)
+    if size in {*sizes, DEFAULT_SIZE}:
+        ensure_indexes(spark, base_dir, [size])
+    index = IndexStore(spark, base_dir).read_sizes([size])
+    phrase = opening_words(spark, base_dir) if phrase is None else phrase
+    one = spark.createDataFrame([(phrase, size)], "phrase string, size long")
+    keys = with_query_terms(one, stop_words(spark)).select("size", "terms")
+    terms = keys.first()["terms"] or []
+    index = index.where(F.col("term").isin(terms))
+    _, matches = divide(key_terms(keys, KEY), index, KEY, ["size"])
+    return matches.select("article_id")
 
 
 def query_prefixes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -438,7 +455,7 @@ def cache_popular_results(spark: SparkSession, base_dir: str) -> DataFrame:
     keyed, _, matches = phrase_search(spark, base_dir, popular, F.lit(DEFAULT_SIZE).cast("long"), key_col="rank")
     names = popular.select("rank", "phrase")
     cache = keyed.join(matches, KEY).join(names, "rank").select(F.col("rank").cast("int"), "phrase", "article_id")
-    return _write_table(cache, spark, "popular_results_cache")
+    return _write_table(cache, spark, base_dir, "popular_results_cache")
 
 
 def client_activity(spark: SparkSession, base_dir: str) -> DataFrame:

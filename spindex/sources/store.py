@@ -1,27 +1,26 @@
-"""Stored indexes, their manifest and the catalog.
-
-Layout under the store root (``spindex.store.dir``, else ``<warehouse>/spindex``):
-
-``indexes/index_name=generated_index_<N>/``
-    One folder per index, all in one Parquet table partitioned by ``index_name``.
-    Indexes are written with dynamic partition overwrite: Spark stages the new
-    files and swaps each finished partition folder in at job commit, so an index
-    is replaced whole, other indexes are untouched and readers never see a
-    half-written index. Rows are range-partitioned and sorted by (term,
-    article_id), so Parquet min/max statistics let term lookups skip row groups
-    and a very common term is spread over many files.
-``manifest/``
-    Append-only JSON log: a ``started`` record before and a ``done`` record after
-    each index write, with the row count, the bytes of the index folder and the
-    fingerprint of the corpus the index was built from. An index is complete when
-    its newest record is ``done`` and its folder still holds those bytes, a
-    metadata-only check that needs no scan of the index.
-``catalog/``
-    JSON table (size, index_name), written after every index of a series.
+"""Stored indexes, their publication records and the catalog.
+
+Everything derived from one corpus lies in a folder of its own under the store root
+(``spindex.store.dir``, else ``<warehouse>/spindex``):
+
+``builds/run=<id>/index_name=generated_index_<N>/``
+    Each build writes its indexes to a new folder, which never changes afterwards.
+    Rows are range-partitioned and sorted by (term, article_id), so Parquet min/max
+    statistics let term lookups skip row groups and a very common term is spread
+    over many files.
+``records/<id>/``
+    One small JSON file per finished build, under a path that no other job writes
+    to. Readers find an index through its newest record only. So an index is
+    replaced whole, a build that stopped is never seen, jobs may build and read at
+    the same time, and what a reader opened stays readable.
+``catalogs/<id>/``
+    Catalogs (size, index_name), written after every index of a series; the newest
+    counts.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import time
 import uuid
@@ -30,6 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from spindex.sources.scratch import shared_dir
+
 STORE_CONF = "spindex.store.dir"
 INDEX_PREFIX = "generated_index_"
 FULL_INDEX_NAME = INDEX_PREFIX + "all"
@@ -45,7 +46,6 @@ POSTINGS = StructType(
 MANIFEST = StructType(
     [
         StructField("index_name", StringType()),
-        StructField("state", StringType()),
         StructField("n_postings", LongType()),
         StructField("n_bytes", LongType()),
         StructField("fingerprint", StringType()),
@@ -58,6 +58,8 @@ CATALOG = StructType(
     [
         StructField("size", LongType()),
         StructField("index_name", StringType()),
+        StructField("run_id", StringType()),
+        StructField("written_at_ms", LongType()),
     ]
 )
 
@@ -100,133 +102,118 @@ def source_fingerprint(spark: SparkSession, path: str) -> str:
     )
 
 
-def use_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``DataFrame.checkpoint()`` at the shared folder named by
-    ``spark.checkpoint.dir`` when the session set it only as a runtime setting."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            sc.setCheckpointDir(root)
+def corpus_folder(spark: SparkSession, base_dir: str) -> str:
+    """The folder of everything stored for the corpus in ``base_dir``."""
+    p, fs = _hadoop_path(spark, base_dir)
+    digest = hashlib.sha1(fs.makeQualified(p).toString().encode()).hexdigest()[:16]
+    return f"{store_root(spark)}/corpus-{digest}"
+
+
+def new_folder(spark: SparkSession, base_dir: str, name: str) -> str:
+    """A path for one result of one run, which no other run writes to."""
+    return f"{corpus_folder(spark, base_dir)}/{name}/{uuid.uuid4().hex}"
 
 
 class IndexStore:
-    """Reads and writes the stored indexes of one store root."""
+    """Reads and writes the stored indexes of one corpus."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
-        use_checkpoint_dir(spark)
+    def __init__(self, spark: SparkSession, base_dir: str):
+        shared_dir(spark)
         self.spark = spark
-        self.root = root or store_root(spark)
-        self.indexes_path = os.path.join(self.root, "indexes")
-        self.manifest_path = os.path.join(self.root, "manifest")
-        self.catalog_path = os.path.join(self.root, "catalog")
-
-    # -- manifest -------------------------------------------------------------
-    def _log(self, rows: list[tuple]) -> None:
-        self.spark.createDataFrame(rows, MANIFEST).coalesce(1).write.mode("append").json(
-            self.manifest_path
-        )
+        self.root = corpus_folder(spark, base_dir)
+        self.builds_path = f"{self.root}/builds"
+
+    # -- records --------------------------------------------------------------
+    def _publish(self, kind: str, run_id: str, rows: list[tuple], schema: StructType) -> None:
+        self.spark.createDataFrame(rows, schema).coalesce(1).write.json(f"{self.root}/{kind}/{run_id}")
 
-    def manifest(self) -> DataFrame:
-        if not path_exists(self.spark, self.manifest_path):
-            return self.spark.createDataFrame([], MANIFEST)
-        return self.spark.read.schema(MANIFEST).json(self.manifest_path)
+    def _published(self, kind: str, schema: StructType) -> DataFrame:
+        if not path_exists(self.spark, f"{self.root}/{kind}"):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).json(f"{self.root}/{kind}/*")
 
-    def _done_records(self, fingerprint: str | None) -> list:
+    def _newest(self, fingerprint: str | None = None) -> dict:
+        """The newest record of every index, by name: at most a row per index size."""
         newest = (
-            self.manifest()
+            self._published("records", MANIFEST)
             .groupBy("index_name")
-            .agg(F.max_by(F.struct("state", "n_postings", "n_bytes", "fingerprint"), "written_at_ms").alias("m"))
-            .where(F.col("m.state") == "done")
+            .agg(F.max_by(F.struct("n_postings", "n_bytes", "fingerprint", "run_id"),
+                          F.struct("written_at_ms", "run_id")).alias("m"))
+            .select("index_name", "m.*")
         )
-        if fingerprint is not None:
-            newest = newest.where(F.col("m.fingerprint") == fingerprint)
-        return newest.select("index_name", "m.n_postings", "m.n_bytes").collect()
+        rows = {r["index_name"]: r for r in newest.collect()}
+        return {n: r for n, r in rows.items() if fingerprint in (None, r["fingerprint"])}
 
     def completed(self, fingerprint: str | None = None) -> dict[str, int]:
-        """index_name -> row count of every index whose newest record is done."""
-        return {r["index_name"]: r["n_postings"] for r in self._done_records(fingerprint)}
+        """index_name -> row count of every published index."""
+        return {n: r["n_postings"] for n, r in self._newest(fingerprint).items()}
+
+    def _folder(self, name: str, run_id: str) -> str:
+        return f"{self.builds_path}/run={run_id}/index_name={name}"
 
-    def _folder_bytes(self, name: str) -> int | None:
-        part = os.path.join(self.indexes_path, f"index_name={name}")
-        p, fs = _hadoop_path(self.spark, part)
-        if not fs.exists(p):
-            return None
-        return int(fs.getContentSummary(p).getLength())
+    def _folder_bytes(self, name: str, run_id: str) -> int | None:
+        p, fs = _hadoop_path(self.spark, self._folder(name, run_id))
+        return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else None
 
     def intact(self, fingerprint: str | None = None) -> set[str]:
-        """Names of the indexes that are done and whose folder holds the bytes the
-        manifest recorded: never partly written, not damaged since."""
-        names = set()
-        for r in self._done_records(fingerprint):
-            if r["n_postings"] == 0 or self._folder_bytes(r["index_name"]) == r["n_bytes"]:
-                names.add(r["index_name"])
-        return names
+        """Names of the published indexes whose folder still holds the recorded bytes,
+        a metadata-only check that needs no scan."""
+        return {
+            n for n, r in self._newest(fingerprint).items() if self._folder_bytes(n, r["run_id"]) == r["n_bytes"]
+        }
 
     # -- indexes --------------------------------------------------------------
-    def write(self, postings: DataFrame, names: list[str], fingerprint: str = "",
-              n_files: int | None = None) -> None:
+    def write(self, postings: DataFrame, names: list[str], fingerprint: str = "") -> None:
         """Store postings (index_name, term, article_id, tf) as the named indexes.
 
-        Every listed name is recorded as started, written in one job with dynamic
-        partition overwrite, then recorded as done with its row count.
+        A named index without postings is published as empty.
         """
         run_id = uuid.uuid4().hex
-        now = int(time.time() * 1000)
-        self._log([(n, "started", None, None, fingerprint, run_id, now) for n in names])
-        n_files = n_files or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         # Range partitioning samples its input in a job of its own; materializing
         # the postings first keeps that sample (and the row counts below) from
         # re-running the text analysis that produced them.
         built = postings.select("index_name", "term", "article_id", "tf").checkpoint()
-        laid_out = built.repartitionByRange(
-            n_files, "index_name", "term", "article_id"
-        ).sortWithinPartitions("index_name", "term", "article_id")
         (
-            laid_out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("index_name")
-            .parquet(self.indexes_path)
+            built.repartitionByRange("index_name", "term", "article_id")
+            .sortWithinPartitions("index_name", "term", "article_id")
+            .write.partitionBy("index_name")
+            .parquet(f"{self.builds_path}/run={run_id}")
         )
-        counts = {
-            r["index_name"]: r["n"]
-            for r in built.groupBy("index_name").agg(F.count(F.lit(1)).alias("n")).collect()
-        }
-        done = int(time.time() * 1000)
-        self._log([(n, "done", counts.get(n, 0), self._folder_bytes(n) if counts.get(n) else None,
-                    fingerprint, run_id, done) for n in names])
-
-    def read_all(self) -> DataFrame:
-        schema = StructType(POSTINGS.fields + [StructField("index_name", StringType())])
-        if not path_exists(self.spark, self.indexes_path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.indexes_path)
+        counts = dict(built.groupBy("index_name").count().collect())
+        now = int(time.time() * 1000)
+        self._publish("records", run_id, [
+            (n, counts.get(n, 0), self._folder_bytes(n, run_id), fingerprint, run_id, now) for n in names
+        ], MANIFEST)
+
+    def read_named(self, names: list[str]) -> DataFrame:
+        """(index_name, term, article_id, tf) of the named indexes; one never published is an error."""
+        newest = self._newest()
+        missing = [n for n in names if n not in newest]
+        if missing:
+            raise FileNotFoundError(f"no stored index {', '.join(missing)} under {self.root}")
+        schema = StructType(POSTINGS.fields + [StructField("index_name", StringType()), StructField("run", StringType())])
+        folders = [self._folder(n, newest[n]["run_id"]) for n in names if newest[n]["n_postings"]]
+        if not folders:
+            return self.spark.createDataFrame([], schema).drop("run")
+        return self.spark.read.schema(schema).option("basePath", self.builds_path).parquet(*folders).drop("run")
 
     def read(self, name: str) -> DataFrame:
-        """One stored index; an index never written is an error."""
-        if name not in self.completed():
-            raise FileNotFoundError(f"no stored index {name} under {self.root}")
-        return self.read_all().where(F.col("index_name") == F.lit(name)).select(
-            "term", "article_id", "tf"
-        )
+        """One stored index (term, article_id, tf)."""
+        return self.read_named([name]).select("term", "article_id", "tf")
 
     def read_sizes(self, sizes: list[int]) -> DataFrame:
         """Several stored indexes as one table (size, term, article_id, tf)."""
-        names = {index_name(s): s for s in sizes}
-        size_col = F.lit(None).cast("long")
-        for name, s in names.items():
-            size_col = F.when(F.col("index_name") == F.lit(name), F.lit(s)).otherwise(size_col)
-        return (
-            self.read_all()
-            .where(F.col("index_name").isin(list(names)))
-            .select(size_col.alias("size"), "term", "article_id", "tf")
-        )
+        size = F.substring("index_name", F.lit(len(INDEX_PREFIX) + 1), F.lit(20)).cast("long")
+        return self.read_named([index_name(s) for s in sizes]).select(size.alias("size"), "term", "article_id", "tf")
 
     # -- catalog --------------------------------------------------------------
-    def write_catalog(self, catalog: DataFrame) -> None:
-        catalog.select("size", "index_name").coalesce(1).write.mode("overwrite").json(self.catalog_path)
+    def write_catalog(self, sizes: list[int]) -> None:
+        run_id, now = uuid.uuid4().hex, int(time.time() * 1000)
+        self._publish("catalogs", run_id, [(s, index_name(s), run_id, now) for s in sizes], CATALOG)
 
     def read_catalog(self) -> DataFrame:
-        if not path_exists(self.spark, self.catalog_path):
+        catalogs = self._published("catalogs", CATALOG)
+        newest = catalogs.agg(F.max_by("run_id", F.struct("written_at_ms", "run_id"))).first()[0]
+        if newest is None:
             raise FileNotFoundError(f"no catalog under {self.root}")
-        return self.spark.read.schema(CATALOG).json(self.catalog_path)
+        return catalogs.where(F.col("run_id") == newest).select("size", "index_name")

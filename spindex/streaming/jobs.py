@@ -25,9 +25,10 @@ from spindex.functions.text import stop_words
 from spindex.operators.corpus import latest_rows
 from spindex.operators.postings import postings
 from spindex.plans.edit_jobs import normalized_op
+from spindex.plans.indexing import DEFAULT_SIZE, ensure_indexes, requested_sizes
 from spindex.plans.search_jobs import RequestSearch
 from spindex.sources.store import path_exists, store_root
-from spindex.sources.tables import SCHEMAS, read_table
+from spindex.sources.tables import SCHEMAS, read_table, table_path
 
 BUCKETS = 16
 
@@ -51,12 +52,14 @@ def _scope(base_dir: str, name: str) -> str:
 
 
 def read_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream one input table (every file named ``<name>.parquet``) with its schema."""
+    """Stream one input table with its schema.
+
+    The table is ``<name>.parquet``, a file or a folder of part files; files that are
+    added to the folder later are read by the next run."""
     return (
         spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(base_dir)
+        .parquet(table_path(base_dir, name))
     )
 
 
@@ -73,18 +76,24 @@ class BucketTable:
     def read(self) -> DataFrame:
         if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema + ", bucket int")
-        return self.spark.read.schema(self.schema + ", bucket int").parquet(self.path)
+        rows = self.spark.read.schema(self.schema + ", bucket int").parquet(self.path)
+        return rows.where(F.col(self.key).isNotNull())
 
     def merge(self, changes: DataFrame, combine) -> None:
         """Rewrite the buckets touched by ``changes``: combine(old_rows, changes)
-        gives their new content (both without the bucket column)."""
+        gives their new content (both without the bucket column).
+
+        Dynamic overwrite replaces only buckets that get rows, so each touched bucket
+        also gets a row without a key, which ``read`` leaves out: a bucket whose last
+        row was deleted is then empty on disk, too."""
         changes = changes.withColumn("bucket", bucket_of(self.key, self.buckets)).checkpoint()
         touched = [r["bucket"] for r in changes.select("bucket").distinct().collect()]
         if not touched:
             return
         old = self.read().where(F.col("bucket").isin(touched)).drop("bucket")
         merged = combine(old, changes.drop("bucket")).withColumn("bucket", bucket_of(self.key, self.buckets))
-        merged = merged.checkpoint()
+        marks = self.spark.createDataFrame([(b,) for b in touched], "bucket int")
+        merged = merged.unionByName(marks, allowMissingColumns=True).checkpoint()
         (
             merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -160,7 +169,8 @@ def streaming_search_answers(spark: SparkSession, base_dir: str) -> DataFrame:
     root = store_root(spark)
     answered = BucketTable(spark, os.path.join(root, name + "-answered"), "request_id", "request_id long")
     answers = BucketTable(spark, os.path.join(root, name), "request_id", "request_id long, article_id long")
-    RequestSearch(spark, base_dir)  # builds any missing index before the stream starts
+    sizes, _ = requested_sizes(spark, base_dir)
+    ensure_indexes(spark, base_dir, sorted({*sizes, DEFAULT_SIZE}))
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.dropDuplicates(["request_id"]).join(
