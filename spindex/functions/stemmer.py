@@ -67,10 +67,7 @@ STEP1B = ("eedly", "ingly", "edly", "eed", "ing", "ed")
 
 
 def _longest(word: str, suffixes) -> str | None:
-    for suffix in sorted(suffixes, key=len, reverse=True):
-        if word.endswith(suffix):
-            return suffix
-    return None
+    return max((s for s in suffixes if word.endswith(s)), key=len, default=None)
 
 
 def _after_vowel_consonant(word: str, start: int) -> int:

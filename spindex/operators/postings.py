@@ -33,7 +33,9 @@ def postings(texts: DataFrame, stops: list[str], key: str = "article_id") -> Dat
     """
     words = texts.select(key, F.explode(tokenize(F.col("text"))).alias("word")).where(~F.col("word").isin(stops))
     counts = materialize(words.groupBy("word", key).agg(F.count(F.lit(1)).alias("n")))
-    stems = counts.select("word").distinct().select("word", stem_word(F.col("word")).alias("term"))
+    # A fixed number of partitions: few bytes of words are still much work to stem.
+    tasks = texts.sparkSession.sparkContext.defaultParallelism
+    stems = counts.select("word").distinct().repartition(tasks, "word").select("word", stem_word(F.col("word")).alias("term"))
     return counts.join(stems, "word").groupBy("term", key).agg(F.sum("n").alias("tf"))
 
 

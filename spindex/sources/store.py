@@ -86,6 +86,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def source_fingerprint(spark: SparkSession, path: str) -> str:
     """Identity of an input table: qualified path, bytes, file count and mtime."""
     p, fs = _hadoop_path(spark, path)

@@ -27,7 +27,7 @@ from spindex.operators.postings import postings
 from spindex.plans.edit_jobs import normalized_op
 from spindex.plans.indexing import DEFAULT_SIZE, ensure_indexes, requested_sizes
 from spindex.plans.search_jobs import RequestSearch
-from spindex.sources.store import path_exists, store_root
+from spindex.sources.store import is_folder, path_exists, store_root
 from spindex.sources.tables import SCHEMAS, read_table, table_path
 
 BUCKETS = 16
@@ -56,11 +56,10 @@ def read_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch:
 
     The table is ``<name>.parquet``, a file or a folder of part files; files that are
     added to the folder later are read by the next run."""
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(table_path(base_dir, name))
-    )
+    stream = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    if is_folder(spark, table_path(base_dir, name)):
+        return stream.parquet(table_path(base_dir, name))
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)  # a stream reads folders only
 
 
 def bucket_of(col: str, buckets: int = BUCKETS):
