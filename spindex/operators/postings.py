@@ -44,35 +44,43 @@ def slice_postings(rows: DataFrame, stops: list[str]) -> DataFrame:
     return postings(latest_rows(rows, ("revision_id", "load_seq", "text")), stops)
 
 
-def series_postings(rows: DataFrame, cutoffs: dict[int, Cutoff], stops: list[str]) -> DataFrame:
-    """(size, term, article_id, tf) for several nested load-order slices at once.
+def slice_revisions(rows: DataFrame, cutoffs: dict[int, Cutoff]) -> DataFrame:
+    """(size, article_id, revision_id): the latest revision of each article in every slice.
 
-    Each distinct revision text is analyzed once, whatever the number of sizes:
-    the slices only decide which revision is an article's latest, and those
-    (size, article_id, revision_id) choices are joined to per-revision postings.
     The size list is tiny (one row per requested size), so it is broadcast.
     """
-    spark = rows.sparkSession
-    bounds = spark.createDataFrame(
+    bounds = rows.sparkSession.createDataFrame(
         [(int(s), c.value) for s, c in cutoffs.items()], "size long, cutoff long"
     )
-    finite = [c.value for c in cutoffs.values() if c.value is not None]
-    scoped = rows
-    if finite and len(finite) == len(cutoffs):
-        scoped = rows.where(F.col("load_seq") <= F.lit(max(finite)))
-    pairs = scoped.select("article_id", "revision_id", "load_seq").join(
+    pairs = rows.select("article_id", "revision_id", "load_seq").join(
         F.broadcast(bounds),
         F.col("cutoff").isNull() | (F.col("load_seq") <= F.col("cutoff")),
     )
-    winners = pairs.groupBy("size", "article_id").agg(
-        F.max_by("revision_id", "load_seq").alias("revision_id")
-    )
-    texts = (
-        scoped.join(winners.select("revision_id").distinct(), "revision_id", "left_semi")
+    return pairs.groupBy("size", "article_id").agg(F.max_by("revision_id", "load_seq").alias("revision_id"))
+
+
+def revision_texts(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(revision_id, text) of the revisions in ``wanted``, one row each."""
+    return (
+        rows.join(wanted.select("revision_id").distinct(), "revision_id", "left_semi")
         .groupBy("revision_id")
         .agg(F.first("text").alias("text"))
     )
-    per_revision = postings(texts, stops, key="revision_id")
+
+
+def series_postings(rows: DataFrame, cutoffs: dict[int, Cutoff], stops: list[str]) -> DataFrame:
+    """(size, term, article_id, tf) for several nested load-order slices at once.
+
+    Each distinct revision text is analyzed once, whatever the number of sizes:
+    the slices only decide which revision is an article's latest, and those
+    (size, article_id, revision_id) choices are joined to per-revision postings.
+    """
+    finite = [c.value for c in cutoffs.values() if c.value is not None]
+    scoped = rows
+    if finite and len(finite) == len(cutoffs):
+        scoped = rows.where(F.col("load_seq") <= F.lit(max(finite)))
+    winners = slice_revisions(scoped, cutoffs)
+    per_revision = postings(revision_texts(scoped, winners), stops, key="revision_id")
     return winners.join(per_revision, "revision_id").select("size", "term", "article_id", "tf")
 
 

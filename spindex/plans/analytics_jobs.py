@@ -130,6 +130,22 @@ def near_duplicate_articles(spark: SparkSession, base_dir: str, threshold: float
 PAIR_BLOCK_TERMS = 1000
 
 
+def article_keywords(spark: SparkSession, base_dir: str, top: int = 10) -> DataFrame:
+    """The terms that best set each article apart from the corpus, by tf * ln(N / df)."""
+    index = full_index(spark, base_dir).where("term != ''")
+    n_articles = index.select("article_id").distinct().count()
+    df = index.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    score = F.round(F.col("tf") * F.log(F.lit(n_articles) / F.col("df")), 6)
+    best = Window.partitionBy("article_id").orderBy(F.col("score").desc(), "term")
+    return (
+        index.join(df, "term")
+        .select("article_id", "term", score.alias("score"))
+        .withColumn("rank", F.row_number().over(best))
+        .where(F.col("rank") <= top)
+        .select("article_id", "rank", "term", "score")
+    )
+
+
 def cooccurring_terms(spark: SparkSession, base_dir: str, m: int = 50) -> DataFrame:
     """Pairs of non-empty terms held together by at least m articles.
 

@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 
 from spindex.functions.text import (
     WHITESPACE_CHARS,
+    clean,
     drop_stop_words,
     stem_word,
     stem_words,
@@ -171,6 +172,18 @@ def stem_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
     return corpus_words(spark, base_dir).select("word", stem_word(F.col("word")).alias("term"))
 
 
+def stem_vocabulary_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Compare the stemmer with an outside list of words and the stems claimed for them.
+
+    ``agrees`` is null where the word or the claimed stem is null.
+    """
+    stop_words(spark)  # makes the stemmer available to the executors
+    pairs = read_table(spark, base_dir, "stem_pairs").dropDuplicates(["pair_id"])
+    word = F.lower(F.trim(clean(F.col("word")), F.lit(WHITESPACE_CHARS)))
+    return pairs.select("pair_id", "word", "stem", stem_word(word).alias("term")).withColumn(
+        "agrees", F.col("stem") == F.col("term"))
+
+
 def stem_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     vocab = stem_vocabulary(spark, base_dir)
     return (

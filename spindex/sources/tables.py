@@ -67,12 +67,21 @@ SLICE_SIZES = StructType(
     ]
 )
 
+STEM_PAIRS = StructType(
+    [
+        StructField("pair_id", LongType()),
+        StructField("word", StringType()),
+        StructField("stem", StringType()),
+    ]
+)
+
 SCHEMAS = {
     "articles": ARTICLES,
     "article_edits": ARTICLE_EDITS,
     "search_requests": SEARCH_REQUESTS,
     "phrase_sweeps": PHRASE_SWEEPS,
     "slice_sizes": SLICE_SIZES,
+    "stem_pairs": STEM_PAIRS,
 }
 
 
