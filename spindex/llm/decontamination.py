@@ -50,12 +50,8 @@ def document_words(docs: DataFrame) -> DataFrame:
 def rarest_words(windows: DataFrame, docs: DataFrame) -> DataFrame:
     """(word, window_id, offset, needed): the prefix of each window that can occur at all."""
     placed = windows.select("window_id", F.size("words").alias("length"), F.posexplode("words").alias("offset", "word"))
-    counts = (
-        document_words(docs)
-        .join(placed.select("word").distinct(), "word", "left_semi")
-        .groupBy("word")
-        .agg(F.count("*").alias("n"))
-    )
+    # Counting comes before any join, so each task sends a frequent word on once.
+    counts = document_words(docs).groupBy("word").agg(F.count("*").alias("n"))
     order = Window.partitionBy("window_id").orderBy(F.coalesce("n", F.lit(0)), "word", "offset")
     prefix = (
         placed.join(counts, "word", "left")
