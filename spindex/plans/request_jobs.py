@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,17 +61,22 @@ def arrival_delay_quantiles(spark: SparkSession, base_dir: str, accuracy: int =
 
 
 def approx_popular_phrases(spark: SparkSession, base_dir: str, s: float = 0.01) -> DataFrame:
-    """Normal forms requested by at least a share s of requests, with counts.
+    """Normal forms requested by at least a share s of requests, with approximate counts.
 
-    Each task keeps only partial counts per normal form (map-side combine); forms
-    are then kept by the threshold. Counts are exact, which satisfies the error
-    bound; memory per task is bounded by the distinct forms it sees.
+    A frequent-items sketch keeps at most ``tracked`` forms per task, whatever the
+    vocabulary. Its estimates are never too low, and too high by less than 4 / tracked
+    of all requests, so no form that reaches the share is missed.
     """
     reqs = requests(spark, base_dir).select(normal_form(F.col("phrase")).alias("phrase")).where(
         F.col("phrase").isNotNull())
-    total = reqs.count()
-    counts = reqs.groupBy("phrase").agg(F.count(F.lit(1)).alias("n_requests_estimate"))
-    return counts.where(F.col("n_requests_estimate") >= F.lit(s * total))
+    most = math.ceil(2 / s)  # no more forms can reach half the share
+    tracked = max(10_000, 10 * most)
+    sketch = reqs.agg(F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(phrase, {most}, {tracked})").alias("top"))
+    return (
+        sketch.select("total", F.inline("top").alias("phrase", "n_requests_estimate"))
+        .where(F.col("n_requests_estimate") >= F.lit(s) * F.col("total"))
+        .select("phrase", "n_requests_estimate")
+    )
 
 
 # -- reference SQL (DuckDB) ------------------------------------------------------
