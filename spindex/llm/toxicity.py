@@ -1,7 +1,7 @@
 """Toxicity of texts from how well two zstandard dictionaries compress them.
 
 One dictionary holds ordinary text. The other holds the same and, in addition, what
-recurs in toxic texts but not in ordinary ones. Texts are cut into windows of about
+recurs in toxic texts and is clearly rarer in ordinary ones. Texts are cut into windows of about
 ``WINDOW`` bytes; a window that the toxic dictionary shortens by several bytes is likely toxic. A calibrated
 logistic curve turns the shares of windows that save so many bytes into a score.
 """
@@ -21,6 +21,8 @@ from spindex.llm.inputs import class_shares, fold, labelled_sample, read
 
 WINDOW = 64
 GRAM = 6
+TIMES = 4  # stretches up to so many times as frequent in toxic texts tell nothing
+CHANCE = 10  # standard deviations; many thousand stretches are tried, and noise fills the dictionary
 ORDINARY_BYTES = 12_000
 TOXIC_BYTES = 2_000
 SAVED = np.arange(1, 10)
@@ -37,14 +39,27 @@ def grams(data: bytes) -> np.ndarray:
     return out
 
 
-def unseen_parts(texts: list[bytes], others: list[bytes]) -> list[bytes]:
-    """The stretches of the texts whose every ``GRAM`` bytes occur in none of the others."""
-    seen = np.unique(np.append(grams(b"\n".join(others)), np.uint64(0)))
+def telling_parts(texts: list[bytes], others: list[bytes]) -> list[bytes]:
+    """The stretches of the texts that a larger share of them holds than of the others.
+
+    Every ``GRAM`` bytes of a stretch stand in more than ``TIMES`` the share of texts that
+    they have among the others, by more than chance. A text counts once, however often it
+    repeats them, so a few quotations or wrong labels among the others leave a stretch in.
+    """
+    known, held = np.unique(np.concatenate([np.unique(grams(t)) for t in texts]), return_counts=True)
+    if not len(known):
+        return []
+    elsewhere = np.zeros(len(known), np.int64)
+    for other in others:
+        own = np.unique(grams(other))
+        at = np.minimum(np.searchsorted(known, own), len(known) - 1)
+        elsewhere[at[known[at] == own]] += 1
+    expected = (elsewhere + 0.5) * len(texts) / len(others)
+    margin = np.minimum(CHANCE * np.sqrt(expected), len(texts) / 10)  # few texts can't reach more
+    telling = held > TIMES * expected + margin
     parts = []
     for text in texts:
-        own = grams(text)
-        new = seen[np.minimum(np.searchsorted(seen, own), len(seen) - 1)] != own
-        edges = np.flatnonzero(np.diff(new, prepend=False, append=False))
+        edges = np.flatnonzero(np.diff(telling[np.searchsorted(known, grams(text))], prepend=False, append=False))
         parts += [text[a : b + GRAM - 1] for a, b in zip(edges[::2], edges[1::2])]
     return parts
 
@@ -123,7 +138,7 @@ def fit(sample: list[tuple[int, str]], shares: dict[int, float]) -> ToxicityMode
         return ToxicityModel(b"", b"", np.append(np.zeros(2 * len(SAVED) + 1), np.log(share / (1 - share))))
     windows = [w for t in ordinary for w in WINDOWS.findall(t)]
     common = dictionary(windows[:: 1 + len(windows) // 100_000], ORDINARY_BYTES, 64)
-    marks = dictionary(unseen_parts(toxic, ordinary), TOXIC_BYTES, 16)
+    marks = dictionary(telling_parts(toxic, ordinary), TOXIC_BYTES, 16)
     plain, marked = compressor(common), compressor(marks + common)
     x = np.array([features(window_savings(text, plain, marked)) for _, text in held])
     y = np.array([label for label, _ in held])

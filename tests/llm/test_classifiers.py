@@ -46,6 +46,18 @@ def test_toxicity_of_held_out_texts(labelled, odd_docs, no_docs):
     assert all(0 <= r.toxicity < 0.5 for r in toxicity.score_toxicity(odd_docs, unlearned).collect())
 
 
+def test_insults_quoted_in_ordinary_texts_stay_toxic(spark, labelled):
+    docs, classes, held_out = halves(labelled, "toxic")
+    pick = random.Random(8)  # invented ordinary texts, each with one of the made-up insults
+    quotes = [(10_000 + i, text(pick, "en", 60, [w], 60)) for i, w in enumerate(("blockhead", "nitwit", "dunderpate") * 2)]
+    docs = docs.union(spark.createDataFrame(quotes, docs.schema))
+    classes = classes.union(spark.createDataFrame([(i, 0) for i, _ in quotes], classes.schema))
+    model = toxicity.learn_toxicity(docs, classes)
+    assert all(w in model.toxic for w in (b"blockhead", b"nitwit", b"dunderpate"))
+    rows = toxicity.score_toxicity(held_out, model).collect()
+    assert sum((r.toxicity >= 0.5) == r.toxic for r in rows) >= 0.95 * len(rows)
+
+
 def test_quality_of_held_out_texts(labelled, odd_docs, no_docs):
     docs, classes, held_out = halves(labelled, "good")
     model = quality.learn_quality(docs, classes)
