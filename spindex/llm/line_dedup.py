@@ -1,10 +1,12 @@
 """Removal of passages that were already seen in the corpus.
 
-Texts are cut into lines of at least four words. Lines end at newlines and, within long
-paragraphs, at points that depend on the neighbouring words only, so a passage is cut
-alike wherever it stands. Every window of three consecutive lines is hashed. Where a
+To find repeats, texts are cut into pieces of at least four words. Pieces end at newlines
+and, within lines, at points that depend on the neighbouring words only, so a passage is
+cut alike wherever it stands. Every window of three consecutive pieces is hashed. Where a
 window occurs more than once, all occurrences but the first in (doc_id, position) order
-are removed; overlapping windows are merged into one covered stretch.
+are covered; overlapping windows are merged into one covered stretch. A stretch is removed
+if it holds three whole lines or about ``PASSAGE`` words, so a lone sentence that other texts
+also have stays.
 """
 
 from __future__ import annotations
@@ -18,11 +20,20 @@ from spindex.llm.inputs import map_arrow, read
 from spindex.llm.words import hash_words, mix, run_hashes, text_slices
 
 LINES = 3
-REACH = 3  # a line break is the strongest of the gaps this many words around it
+PIECES = 3  # of a window
+PASSAGE = 40  # words that are a passage, however few lines they stand in
+MISSED = 6  # words that a covered stretch lacks, on average, at an end within a line
+REACH = 3  # a piece ends at the strongest of the gaps this many words around it
 
 
 def line_starts(words) -> np.ndarray:
-    """Indexes of the words that begin a line."""
+    """Indexes of the words that begin a line or a text, and the end."""
+    newline = np.searchsorted(words.starts, np.flatnonzero(words.data == 10))
+    return np.unique(np.concatenate([newline, words.first]))
+
+
+def piece_starts(words) -> np.ndarray:
+    """Indexes of the words that begin a piece."""
     n = len(words.hashes)
     if not n:
         return np.zeros(0, np.int64)
@@ -41,10 +52,10 @@ def line_starts(words) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
-def text_lines(words) -> tuple[np.ndarray, np.ndarray]:
-    """First words of all lines, and for each text the index of its first line."""
-    lines = line_starts(words)
-    return lines, np.searchsorted(lines, words.first)
+def text_pieces(words) -> tuple[np.ndarray, np.ndarray]:
+    """First words of all pieces, and for each text the index of its first piece."""
+    pieces = piece_starts(words)
+    return pieces, np.searchsorted(pieces, words.first)
 
 
 def hash_windows(batches):
@@ -52,11 +63,11 @@ def hash_windows(batches):
         doc_ids = batch.column(0).to_numpy()
         for at, texts in text_slices(batch.column(1)):
             words = hash_words(texts)
-            lines, first = text_lines(words)
-            ends = np.append(lines[1:], len(words.hashes))
+            pieces, first = text_pieces(words)
+            ends = np.append(pieces[1:], len(words.hashes))
             text = np.repeat(np.arange(len(texts)), np.diff(first))
-            whole = np.flatnonzero(text[: 1 - LINES] == text[LINES - 1 :])  # windows within a text
-            starts, stops = lines[whole], ends[whole + LINES - 1]
+            whole = np.flatnonzero(text[: 1 - PIECES] == text[PIECES - 1 :])  # windows within a text
+            starts, stops = pieces[whole], ends[whole + PIECES - 1]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(run_hashes(words.hashes, starts, stops).view(np.int64)),
@@ -64,50 +75,61 @@ def hash_windows(batches):
                     pa.array(doc_ids[at + text[whole]]),
                     pa.array((whole - first[text[whole]]).astype(np.int32)),
                 ],
-                names=["window", "check", "doc_id", "line"],
+                names=["window", "check", "doc_id", "piece"],
             )
 
 
-def cut_lines(texts: pa.Array, windows: pa.Array) -> pa.Array:
-    """The texts without the lines covered by the windows that start at the given lines."""
-    kept = []
+def cut_passages(texts: pa.Array, windows: pa.Array) -> pa.Array:
+    """The texts without the passages covered by the windows that start at the given pieces.
+
+    Also returns how many of the windows were in removed passages.
+    """
+    kept, removed = [], []
     for at, part in text_slices(texts):
         words = hash_words(part)
-        lines, first = text_lines(words)
+        pieces, first = text_pieces(words)
+        lines = line_starts(words)
         blank = np.flatnonzero(np.isin(words.data, (9, 10, 13, 32)))
         for i, text in enumerate(part):
-            covers = windows[at + i].as_py()
-            if not covers:
+            covers = np.array(windows[at + i].as_py() or [], np.int64)
+            own = pieces[first[i] : first[i + 1]]
+            covered = np.zeros(len(own), bool)
+            for k in range(PIECES):
+                covered[covers + k] = True
+            bounds = np.append(own, words.first[i + 1])
+            edges = np.flatnonzero(np.diff(covered, prepend=False, append=False))
+            for a, b in zip(edges[::2], edges[1::2]):
+                whole = np.searchsorted(lines, bounds[b], "right") - 1 - np.searchsorted(lines, bounds[a])
+                size = bounds[b] - bounds[a] + MISSED * int((~np.isin(bounds[[a, b]], lines)).sum())
+                covered[a:b] = whole >= LINES or size >= PASSAGE
+            removed.append(int(covered[covers].sum()))
+            if not removed[-1]:
                 kept.append(text.as_py())
                 continue
-            own = lines[first[i] : first[i + 1]]
             begin, end = words.text_at[i], words.text_at[i + 1]
-            # A line starts behind the last blank before its first word.
+            # A piece starts behind the last blank before its first word.
             before = np.searchsorted(blank, words.starts[own]) - 1
             starts = np.maximum(np.where(before >= 0, blank[before] + 1, begin), begin)
             starts = np.append(starts, end)
             starts[0] = begin
-            covered = np.zeros(len(own), bool)
-            for k in range(LINES):
-                covered[np.asarray(covers) + k] = True
             parts = [words.data[starts[k] : starts[k + 1]].tobytes() for k in np.flatnonzero(~covered)]
             kept.append(b"".join(parts).decode())
-    return pa.array(kept, pa.string())
+    return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(removed, pa.int32())], ["text", "removed"])
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """docs with repeated passages removed from ``text``, and ``removed_windows``.
 
     docs needs doc_id (a whole number) and text; other columns pass through. A text that
-    only repeats earlier ones becomes empty. Texts of fewer than three lines, null and
-    empty texts and rows without a doc_id stay as they are. Rows that repeat a doc_id are
+    only repeats earlier ones becomes empty, if it is as long as a passage. Shorter texts,
+    null and empty texts and rows without a doc_id stay as they are. Rows that repeat a doc_id are
     one document to this job: copies of a row are all kept.
     """
     from pyspark.sql.functions import arrow_udf
 
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
-    windows = map_arrow(texts, hash_windows, "window long, check int, doc_id long, line int")
-    place = F.struct("doc_id", "line")
+    windows = map_arrow(texts, hash_windows, "window long, check int, doc_id long, piece int")
+    place = F.struct("doc_id", "piece")
     repeated = (
         windows.groupBy("window", "check")
         .agg(F.min(place).alias("first"), F.max(place).alias("last"))
@@ -118,14 +140,15 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         windows.join(repeated, ["window", "check"])
         .where(place != F.col("first"))
         .groupBy(F.col("doc_id").alias("__id"))
-        .agg(F.collect_set("line").alias("__windows"))
+        .agg(F.collect_set("piece").alias("__windows"))
     )
-    cut = arrow_udf(cut_lines, "string")
+    cut = arrow_udf(cut_passages, "struct<text: string, removed: int>")
     return (
         docs.join(covers, F.col("doc_id").cast("long") == F.col("__id"), "left")
-        .withColumn("text", cut("text", "__windows"))
-        .withColumn("removed_windows", F.coalesce(F.size("__windows"), F.lit(0)))
-        .drop("__id", "__windows")
+        .withColumn("__cut", cut("text", "__windows"))
+        .withColumn("text", F.col("__cut.text"))
+        .withColumn("removed_windows", F.col("__cut.removed"))
+        .drop("__id", "__windows", "__cut")
     )
 
 

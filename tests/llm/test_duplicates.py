@@ -72,6 +72,20 @@ def test_repeated_passages_go_and_first_ones_stay(spark):
     assert cut[20].text is None and cut[21].text == "" and cut[22].text == "one line only"
 
 
+def test_lone_repeated_sentences_stay_and_long_passages_go(spark):
+    pick = random.Random(5)
+    sentence, passage = made_text(pick, 27), made_text(pick, 70)
+    short = "\n".join(made_text(pick, 6) for _ in range(4))
+    rows = []
+    for i, shared in enumerate([sentence, passage, short] * 2):
+        rows.append((i, f"{made_text(pick, 30)}\n{shared}\n{made_text(pick, 30)}"))
+    out = {r.doc_id: r for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i in range(4):  # first occurrences, and a sentence that repeats alone
+        assert out[i].text == rows[i][1] and out[i].removed_windows == 0
+    assert passage[150:250] not in out[4].text and out[4].removed_windows > 0
+    assert short.split("\n")[1] not in out[5].text and out[5].removed_windows > 0
+
+
 def test_line_dedup_of_odd_tables(odd_docs, no_docs):
     assert remove_repeated_lines(no_docs).count() == 0
     out = remove_repeated_lines(odd_docs)
