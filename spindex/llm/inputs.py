@@ -26,16 +26,23 @@ def fold(doc_id: str, folds: int) -> Column:
 def labelled_sample(
     docs: DataFrame, classes: DataFrame, per_class: int, max_chars: int
 ) -> DataFrame:
-    """(label, text) of at most ``per_class`` documents of every class.
+    """(doc_id, label, text) of at most ``per_class`` documents of every class.
+
+    Texts that are null, blank or longer than ``max_chars`` are not picked, which bounds
+    the sample in bytes.
+    """
+    usable = F.col("text").isNotNull() & (F.length(F.trim("text")) > 0) & (F.length("text") <= max_chars)
+    return pick_labelled(docs.where(usable), classes, per_class)
+
+
+def pick_labelled(usable: DataFrame, classes: DataFrame, per_class: int) -> DataFrame:
+    """(doc_id, label, text) of at most ``per_class`` of the usable documents of every class.
 
     ``classes`` holds (doc_id, label). Documents are picked by a hash of their id, so
     the pick does not depend on row order or partitioning, and only the picked ids meet
-    the texts. Texts that are null, blank or longer than ``max_chars`` are not picked,
-    which bounds the sample in bytes.
+    the texts.
     """
-    usable = docs.where(
-        F.col("text").isNotNull() & (F.length(F.trim("text")) > 0) & (F.length("text") <= max_chars)
-    ).select("doc_id", "text")
+    usable = usable.select("doc_id", "text")
     known = classes.where(F.col("label").isNotNull()).select("doc_id", "label").distinct()
     ids = usable.select("doc_id").join(known, "doc_id")
     labels = [r[0] for r in known.select("label").distinct().orderBy("label").collect()]
@@ -48,10 +55,17 @@ def labelled_sample(
         )
         picked = part if picked is None else picked.unionByName(part)
     if picked is None:
-        return usable.join(known, "doc_id").select("label", "text").limit(0)
+        return usable.join(known, "doc_id").select("doc_id", "label", "text").limit(0)
     return usable.join(F.broadcast(picked), "doc_id").select("doc_id", "label", "text")
 
 
+def excerpt(text: Column, max_chars: int, places: int = 10) -> Column:
+    """The text or, if it is longer than ``max_chars``, pieces from places all over it."""
+    step = F.length(text) / places
+    pieces = [text.substr((step * k).cast("int") + 1, F.lit(max_chars // places)) for k in range(places)]
+    return F.when(F.length(text) <= max_chars, text).otherwise(F.concat_ws(" ", *pieces))
+
+
 def class_shares(classes: DataFrame) -> dict:
     """The share of each label among all labelled rows."""
     counts = dict(classes.where(F.col("label").isNotNull()).groupBy("label").count().collect())

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindex.llm.inputs import fold, labelled_sample, read
+from spindex.llm.inputs import excerpt, fold, pick_labelled, read
 from spindex.llm.words import text_slices
 
 LABELLED_BYTES = 20_000  # of letters and gaps that an automaton is built from
@@ -138,10 +138,18 @@ def learn_languages(
     """Labelled text per language, from at most ``per_language`` documents of each.
 
     ``labels`` holds (doc_id, label). Of what the picked texts hold, at most
-    ``LABELLED_BYTES`` are used; each text gives an equal share. A language of which
-    no text has a letter is not learned.
+    ``LABELLED_BYTES`` are used; each text gives an equal share. Of texts with more than
+    ``max_chars`` letters and gaps an excerpt is taken. A language of which no text has a
+    letter is not learned.
     """
-    sample = labelled_sample(docs, labels, per_language, max_chars).orderBy("label", "doc_id").toPandas()
+    usable = docs.where(F.col("text").rlike(r"\p{L}"))
+    dense = F.regexp_replace("text", r"[\x00-@\[-`{-\x7F]+", " ")  # so that an excerpt meets letters
+    sample = (
+        pick_labelled(usable, labels, per_language)
+        .select("doc_id", "label", excerpt(dense, max_chars).alias("text"))
+        .orderBy("label", "doc_id")
+        .toPandas()
+    )
     out = {}
     for label, rows in sample.groupby("label"):
         data, at = letters(pa.array(rows.text, pa.string()))

@@ -83,6 +83,19 @@ def test_language_of_held_out_texts(labelled, odd_docs, no_docs):
     assert {r.language.lang for r in none.collect()} == {"und"}
 
 
+def test_languages_of_long_texts_only_are_learned(spark, labelled):
+    docs, classes, held_out = halves(labelled, "lang")
+    pick = random.Random(9)
+    numbers = " 12.5" * 3000  # invented books that open with tables
+    books = [(i, numbers + text(pick, "de", 3000)) for i in range(20_000, 20_003)]
+    docs = docs.union(spark.createDataFrame(books, docs.schema))
+    classes = classes.where("label != 'de'").union(spark.createDataFrame([(i, "de") for i, _ in books], classes.schema))
+    learned = language.learn_languages(docs, classes)
+    assert set(learned) == {"en", "de", "fr"}
+    rows = language.predict_languages(held_out, learned).collect()
+    assert sum(r.language.lang == r.lang for r in rows) >= 0.99 * len(rows)
+
+
 def test_automaton_finds_exactly_the_substrings():
     pick = random.Random(7)
     labelled = bytes(pick.choices(b"abc", k=200))
