@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import lru_cache
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -138,9 +139,9 @@ def learn_languages(
     """Labelled text per language, from at most ``per_language`` documents of each.
 
     ``labels`` holds (doc_id, label). Of what the picked texts hold, at most
-    ``LABELLED_BYTES`` are used; each text gives an equal share. Of texts with more than
-    ``max_chars`` letters and gaps an excerpt is taken. A language of which no text has a
-    letter is not learned.
+    ``LABELLED_BYTES`` are used; each text gives an equal share, from a place
+    that depends on its doc_id. Of texts with more than ``max_chars`` letters and gaps an
+    excerpt is taken. A language of which no text has a letter is not learned.
     """
     usable = docs.where(F.col("text").rlike(r"\p{L}"))
     dense = F.regexp_replace("text", r"[\x00-@\[-`{-\x7F]+", " ")  # so that an excerpt meets letters
@@ -153,10 +154,13 @@ def learn_languages(
     out = {}
     for label, rows in sample.groupby("label"):
         data, at = letters(pa.array(rows.text, pa.string()))
+        sizes, wanted = np.diff(at), min(LABELLED_BYTES, len(data))
         share = max(50, LABELLED_BYTES // len(rows))
-        text = b"".join(data[a : min(a + share, b)].tobytes() for a, b in zip(at[:-1], at[1:]))
-        if len(data) > len(text) and len(text) < LABELLED_BYTES:  # short texts leave room
-            text = data[:LABELLED_BYTES].tobytes()
+        while np.minimum(sizes, share).sum() < wanted:  # short texts leave room
+            share += share // 8
+        # From any place, as many texts may open with the same header or menu.
+        places = [crc32(str(i).encode()) % max(1, n - share + 1) for i, n in zip(rows.doc_id, sizes)]
+        text = b"".join(data[a + p : min(a + p + share, b)].tobytes() for a, b, p in zip(at[:-1], at[1:], places))
         if LETTER[np.frombuffer(text, np.uint8)].any():
             out[str(label)] = text[:LABELLED_BYTES]
     return out

@@ -96,6 +96,18 @@ def test_languages_of_long_texts_only_are_learned(spark, labelled):
     assert sum(r.language.lang == r.lang for r in rows) >= 0.99 * len(rows)
 
 
+def test_languages_are_learned_from_behind_common_openings(spark):
+    pick = random.Random(10)  # invented texts; those in two languages open with an English notice
+    notice = text(pick, "en", 40)
+    rows = [(i, ("" if i % 3 == 0 else notice + " ") + text(pick, ("en", "de", "fr")[i % 3], 200)) for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    classes = docs.select("doc_id", F.expr("element_at(array('en', 'de', 'fr'), int(doc_id % 3) + 1)").alias("label"))
+    learned = language.learn_languages(docs, classes)
+    bodies = [(i, text(pick, ("en", "de", "fr")[i % 3], 60)) for i in range(90)]
+    found = language.predict_languages(spark.createDataFrame(bodies, docs.schema), learned).collect()
+    assert all(r.language.lang == ("en", "de", "fr")[r.doc_id % 3] for r in found)
+
+
 def test_automaton_finds_exactly_the_substrings():
     pick = random.Random(7)
     labelled = bytes(pick.choices(b"abc", k=200))
