@@ -39,12 +39,12 @@ def table_sizes(vectors: int, cosine: float, recall: float) -> tuple[int, int]:
     return projections, math.ceil(math.log(1 - recall) / math.log(1 - hit))
 
 
-def usable(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Rows that hold a finite vector other than zero, and these as unit vectors."""
+def usable(vectors: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows that hold a finite vector other than zero, and these as unit vectors of a width."""
     lists = vectors.to_pylist() if vectors.null_count or vectors.flatten().null_count else None
     if lists is None:
         ends = np.diff(vectors.offsets.to_numpy())
-        if len(ends) and (ends == ends[0]).all() and ends[0]:
+        if len(ends) and (ends == width).all():
             values = vectors.flatten().to_numpy().astype(np.float64).reshape(len(ends), -1)
             rows = np.arange(len(ends))
         else:
@@ -52,8 +52,7 @@ def usable(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if lists is not None:
         rows = np.array([i for i, v in enumerate(lists) if v and None not in v], np.int64)
         if not len(rows):
-            return rows, np.zeros((0, 1))
-        width = max(len(lists[i]) for i in rows)
+            return rows, np.zeros((0, width))
         values = np.array([lists[i] + [0.0] * (width - len(lists[i])) for i in rows], np.float64)
     with np.errstate(all="ignore"):
         values = values / np.abs(values).max(1, keepdims=True)
@@ -62,10 +61,10 @@ def usable(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return rows[good], values[good] / norms[good, None]
 
 
-def hash_vectors(projections: int, tables: int):
+def hash_vectors(projections: int, tables: int, width: int):
     def run(batches):
         for batch in batches:
-            rows, units = usable(batch.column(1))
+            rows, units = usable(batch.column(1), width)
             if not len(rows):
                 continue
             random = np.random.default_rng(8)
@@ -167,10 +166,10 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95, recall: float = 0.95)
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
         .agg(F.min("embedding").alias("embedding"))
     )
-    projections, tables = table_sizes(rows.count(), cosine, recall)
-    hashed = materialize(
-        map_arrow(rows, hash_vectors(projections, tables), "vec_id long, keys array<long>, unit array<double>")
-    )
+    count, width = rows.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    projections, tables = table_sizes(count, cosine, recall)
+    hashing = hash_vectors(projections, tables, max(width or 0, 1))
+    hashed = materialize(map_arrow(rows, hashing, "vec_id long, keys array<long>, unit array<double>"))
     placed = hashed.select("vec_id", F.posexplode("keys").alias("table", "key"))
     shared = (
         placed.groupBy("table", "key")

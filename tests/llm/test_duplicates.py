@@ -137,3 +137,16 @@ def test_vector_links_equal_brute_force(spark):
     got = np.array([out[i].n_links for i in range(len(rows))])
     assert (got <= true).all() and got.sum() >= 0.95 * true.sum()
     assert link_vectors(table.limit(0)).count() == 0
+
+
+def test_vectors_of_different_length_link_across_batches(spark):
+    random_ = np.random.default_rng(5)
+    short = random_.standard_normal((40, 8))
+    rows = [(i, v.tolist()) for i, v in enumerate(short)] + [(100 + i, [*v.tolist(), 0.0, 0.0]) for i, v in enumerate(short)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    try:
+        out = {r.vec_id: r.component_id for r in link_vectors(table, 0.99).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert all(out[100 + i] == out[i] for i in range(40))
