@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from spindex.functions.text import normal_form, raw_words, stop_words
+from spindex.operators.expressions import expression, match_expressions
 from spindex.operators.search import divide, key_terms, lookup, with_query_terms
 from spindex.plans.indexing import DEFAULT_SIZE, ensure_indexes, requested_sizes
+from spindex.sources.scratch import materialize
 from spindex.sources.store import IndexStore, new_folder
 from spindex.sources.tables import read_table
 
@@ -107,6 +109,25 @@ def search_batch_drop_empty(spark: SparkSession, base_dir: str) -> DataFrame:
     return RequestSearch(spark, base_dir, drop_empty=True).answers()
 
 
+def boolean_search(spark: SparkSession, base_dir: str, logged: DataFrame | None = None) -> DataFrame:
+    """(request_id, article_id): every request answered as a Boolean expression.
+
+    and, or and not in any case are operators, words side by side must all be held, and
+    parentheses group. Malformed expressions and those without terms match nothing.
+    Each distinct phrase is read once, each distinct expression answered once per index.
+    """
+    sizes, _ = requested_sizes(spark, base_dir)
+    index = ensure_indexes(spark, base_dir, sorted({*sizes, DEFAULT_SIZE})).read_sizes(sorted({*sizes, DEFAULT_SIZE}))
+    logged = requests(spark, base_dir) if logged is None else logged
+    routed = logged.where(F.col("index_size").isNull() | F.col("index_size").isin(sizes)).select(
+        "request_id", "phrase", F.coalesce("index_size", F.lit(DEFAULT_SIZE).cast("long")).alias("size"))
+    phrases = routed.select("phrase").distinct()
+    rules = materialize(phrases.select("phrase", expression(F.col("phrase"), stop_words(spark)).alias("rule")))
+    asked = routed.join(rules.where("rule is not null"), "phrase").select("request_id", "size", "rule")
+    keys = materialize(asked.select("size", "rule").distinct().withColumn("qid", F.monotonically_increasing_id()))
+    return asked.join(keys, ["size", "rule"]).join(match_expressions(keys, index), "qid").select("request_id", "article_id")
+
+
 def analyze_queries(spark: SparkSession, base_dir: str) -> DataFrame:
     stops = stop_words(spark)
     reqs = requests(spark, base_dir).select("request_id", "phrase")

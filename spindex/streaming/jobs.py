@@ -45,13 +45,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def _scope(base_dir: str, name: str) -> str:
+def scope(base_dir: str, name: str) -> str:
     """A stable folder name per (job, source folder), so restarts resume."""
     digest = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
     return f"{name}-{digest}"
 
 
-def read_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """Stream one input table with its schema.
 
     The table is ``<name>.parquet``, a file or a folder of part files; files that are
@@ -107,7 +107,7 @@ class BucketTable:
                 "errorifexists").partitionBy("bucket").parquet(self.path)
 
 
-def _run(stream: DataFrame, spark: SparkSession, name: str, handler, output_mode: str = "append") -> None:
+def run_stream(stream: DataFrame, spark: SparkSession, name: str, handler, output_mode: str = "append") -> None:
     location = os.path.join(checkpoint_root(spark), "streams", name)
     query = (
         stream.writeStream.foreachBatch(handler)
@@ -124,7 +124,7 @@ def _run(stream: DataFrame, spark: SparkSession, name: str, handler, output_mode
 def ingest_article_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land deliveries in a stored corpus table holding each article's latest text
     (largest load_seq); copies and out-of-order rows change nothing."""
-    name = _scope(base_dir, "ingest_articles")
+    name = scope(base_dir, "ingest_articles")
     table = BucketTable(spark, os.path.join(store_root(spark), name),
                         "article_id", "article_id long, revision_id long, load_seq long, text string")
 
@@ -137,7 +137,7 @@ def ingest_article_stream(spark: SparkSession, base_dir: str) -> DataFrame:
         )
 
     checkpoint_root(spark)
-    _run(read_stream(spark, base_dir, "articles"), spark, name, upsert)
+    run_stream(read_stream(spark, base_dir, "articles"), spark, name, upsert)
     return table.read().drop("bucket")
 
 
@@ -149,7 +149,7 @@ REQUEST_DDL = ("request_id long, client_id long, phrase string, index_size long,
 
 def stream_requests_to_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land the request log in a stored table with one row per request_id."""
-    name = _scope(base_dir, "requests_table")
+    name = scope(base_dir, "requests_table")
     table = BucketTable(spark, os.path.join(store_root(spark), name), "request_id", REQUEST_DDL)
 
     def insert_new(batch: DataFrame, batch_id: int) -> None:
@@ -157,14 +157,14 @@ def stream_requests_to_table(spark: SparkSession, base_dir: str) -> DataFrame:
         table.merge(fresh, lambda old, new: old.unionByName(new.join(old, "request_id", "left_anti")))
 
     checkpoint_root(spark)
-    _run(read_stream(spark, base_dir, "search_requests"), spark, name, insert_new)
+    run_stream(read_stream(spark, base_dir, "search_requests"), spark, name, insert_new)
     return table.read().drop("bucket")
 
 
 def streaming_search_answers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Answer requests as they are logged, each request_id once, and append the
     answers to a stored table keyed by request_id."""
-    name = _scope(base_dir, "search_answers_stream")
+    name = scope(base_dir, "search_answers_stream")
     root = store_root(spark)
     answered = BucketTable(spark, os.path.join(root, name + "-answered"), "request_id", "request_id long")
     answers = BucketTable(spark, os.path.join(root, name), "request_id", "request_id long, article_id long")
@@ -179,43 +179,10 @@ def streaming_search_answers(spark: SparkSession, base_dir: str) -> DataFrame:
         answered.merge(fresh.select("request_id"), lambda old, new: old.unionByName(new).distinct())
 
     checkpoint_root(spark)
-    _run(read_stream(spark, base_dir, "search_requests"), spark, name, answer)
+    run_stream(read_stream(spark, base_dir, "search_requests"), spark, name, answer)
     return answers.read().drop("bucket")
 
 
-def hourly_request_counts(spark: SparkSession, base_dir: str, lateness: str = "1 hour") -> DataFrame:
-    """Requests per UTC hour of issue, split into on-time (logged within an hour)
-    and late. Copies are dropped in the stream with state bounded by a watermark
-    on the logging time; each micro-batch writes its per-hour increments under its
-    batch id (rewritten whole on retry) and the report sums them."""
-    name = _scope(base_dir, "hourly_requests")
-    path = os.path.join(store_root(spark), name)
-    hour = F.window("issued_at", "1 hour").start
-    on_time = (F.unix_micros("received_at") - F.unix_micros("issued_at")) <= F.lit(3_600_000_000)
-
-    def add_increments(batch: DataFrame, batch_id: int) -> None:
-        inc = batch.groupBy(hour.alias("window_start")).agg(
-            F.count(F.when(on_time, 1)).alias("n_on_time"),
-            F.count(F.when(~on_time, 1)).alias("n_late"),
-        ).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        inc.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
-
-    stream = (
-        read_stream(spark, base_dir, "search_requests")
-        .withWatermark("received_at", lateness)
-        .dropDuplicatesWithinWatermark(["request_id"])
-    )
-    checkpoint_root(spark)
-    _run(stream, spark, name, add_increments)
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], "window_start timestamp, n_on_time long, n_late long")
-    return (
-        spark.read.schema("window_start timestamp, n_on_time long, n_late long, batch_id long").parquet(path)
-        .groupBy("window_start")
-        .agg(F.sum("n_on_time").alias("n_on_time"), F.sum("n_late").alias("n_late"))
-    )
-
-
 # -- change feed -----------------------------------------------------------------
 
 def incremental_index_update(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -226,7 +193,7 @@ def incremental_index_update(spark: SparkSession, base_dir: str) -> DataFrame:
     micro-batch merges its edits into that table (a late edit only wins if it is
     newer by edited_at) and replaces all postings of the articles it touched.
     """
-    name = _scope(base_dir, "live_index")
+    name = scope(base_dir, "live_index")
     root = store_root(spark)
     stops = stop_words(spark)
     index = BucketTable(spark, os.path.join(root, name), "article_id", "term string, article_id long, tf long")
@@ -259,18 +226,5 @@ def incremental_index_update(spark: SparkSession, base_dir: str) -> DataFrame:
         )
 
     checkpoint_root(spark)
-    _run(read_stream(spark, base_dir, "article_edits"), spark, name, apply)
+    run_stream(read_stream(spark, base_dir, "article_edits"), spark, name, apply)
     return index.read().drop("bucket")
-
-
-# -- reference SQL (DuckDB) ------------------------------------------------------
-# The final result of hourly_request_counts over the whole request log, with the
-# input tables registered as views under their names. Tests compare the job with it.
-
-HOURLY_REQUEST_COUNTS_SQL = """
-WITH r AS (SELECT DISTINCT request_id, issued_at, received_at FROM search_requests)
-SELECT timezone('UTC', date_trunc('hour', timezone('UTC', issued_at))) AS window_start,
-  count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(issued_at) <= 3600000000) AS n_on_time,
-  count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(issued_at) > 3600000000) AS n_late
-FROM r GROUP BY 1
-"""

@@ -3,10 +3,12 @@ speed, used by the tests as an independent check of the Spark jobs on small tabl
 
 from __future__ import annotations
 
+import os
 import re
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 
 from spindex.functions.stemmer import stem
 
@@ -15,6 +17,14 @@ CLEAN = re.compile(f"[{PUNCT}]|\\d")
 SPLIT = re.compile("[ \t\n\x0b\f\r]")
 
 
+def data_dir(name: str) -> str:
+    """A folder of input tables under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1, odd)."""
+    path = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no test tables in {path}")
+    return path
+
+
 def load(base_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{base_dir}/{name}.parquet").to_pylist()
 

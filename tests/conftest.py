@@ -2,17 +2,10 @@ import os
 import tempfile
 
 import pytest
+from brute import data_dir
 from pyspark.sql import SparkSession
 
 
-def data_dir(name: str) -> str:
-    """A folder of input tables under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1, odd)."""
-    path = os.path.join(os.environ["TEST_DATA_DIR"], name)
-    if not os.path.isdir(path):
-        pytest.skip(f"no test tables in {path}")
-    return path
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="spindex-test-")

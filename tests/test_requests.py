@@ -2,7 +2,7 @@ from collections import Counter
 
 import brute
 import pytest
-from conftest import data_dir
+from brute import data_dir
 
 from spindex.plans import request_jobs
 

@@ -8,7 +8,7 @@ from datetime import date, timedelta
 
 import brute
 import pytest
-from conftest import data_dir
+from brute import data_dir
 
 from spindex.functions.stemmer import stem
 from spindex.plans import analytics_jobs, archive_jobs, corpus_jobs, result_jobs
