@@ -2,22 +2,20 @@
 
 Every benchmark item is cut into windows of ``WINDOW`` consecutive words (shorter items
 are one window). The words of a window are ordered by how rare they are in the corpus.
-A document can only hold a window where it holds the rarest words of it, so the join
-runs on the ``PREFIX`` rarest words and their positions; each of them implies the same
-start of the window in the document. What remains is compared word by word.
+A document that holds a window holds all its words, so the prefix that has to be joined
+is the rarest word alone. Its place in the document gives the only place where the window
+can start; it must lie within the document. What remains is compared word by word.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from spindex.llm.inputs import read
 from spindex.sources.scratch import materialize
 
 WINDOW = 13
-PREFIX = 3
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -43,27 +41,20 @@ def item_windows(items: DataFrame) -> DataFrame:
     return materialize(windows.select(F.monotonically_increasing_id().alias("window_id"), "words", "item_ids"))
 
 
-def document_words(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", F.posexplode(words_of(F.col("text"))).alias("at", "word"))
+def split_texts(docs: DataFrame) -> DataFrame:
+    """(doc_id, words, n_words); stored, since splitting costs more than reading words again."""
+    split = docs.select("doc_id", words_of(F.col("text")).alias("words"))
+    return materialize(split.withColumn("n_words", F.size("words")))
 
 
-def rarest_words(windows: DataFrame, docs: DataFrame) -> DataFrame:
-    """(word, window_id, offset, needed): the prefix of each window that can occur at all."""
+def rarest_words(windows: DataFrame, split: DataFrame) -> DataFrame:
+    """(word, window_id, offset, length): the rarest word of each window that can occur at all."""
     placed = windows.select("window_id", F.size("words").alias("length"), F.posexplode("words").alias("offset", "word"))
     # Counting comes before any join, so each task sends a frequent word on once.
-    counts = document_words(docs).groupBy("word").agg(F.count("*").alias("n"))
-    order = Window.partitionBy("window_id").orderBy(F.coalesce("n", F.lit(0)), "word", "offset")
-    prefix = (
-        placed.join(counts, "word", "left")
-        .withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= PREFIX)
-    )
-    possible = F.min(F.coalesce("n", F.lit(0))).over(Window.partitionBy("window_id")) > 0
-    return materialize(
-        prefix.withColumn("possible", possible)
-        .where("possible")
-        .select("word", "window_id", "offset", F.least("length", F.lit(PREFIX)).alias("needed"))
-    )
+    counts = split.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    found = placed.join(counts, "word", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    rarest = F.min(F.struct("n", "word", "offset", "length")).alias("r")
+    return materialize(found.groupBy("window_id").agg(rarest).where("r.n > 0").select("window_id", "r.word", "r.offset", "r.length"))
 
 
 def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -76,34 +67,28 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     without an id or words match nothing; an empty item table contaminates nothing. Rows
     that repeat a doc_id must repeat its text.
     """
-    texts = docs.select("doc_id", "text")
-    distinct = texts.where("doc_id is not null")
+    split = split_texts(docs)
+    distinct = split.where("doc_id is not null")
     windows = item_windows(items)
-    start = (F.col("at") - F.col("offset")).alias("start")
+    start = F.col("at") - F.col("offset")
     found = materialize(
-        document_words(distinct)
+        distinct.select("doc_id", "n_words", F.posexplode("words").alias("at", "word"))
         .join(rarest_words(windows, distinct), "word")
-        .select("doc_id", "window_id", start, "offset", "needed")
-        .where("start >= 0")
-        .groupBy("doc_id", "window_id", "start", "needed")
-        .agg(F.count_distinct("offset").alias("n"))
-        .where("n = needed")
-        .select("doc_id", "window_id", "start")
+        .where((start >= 0) & (start + F.col("length") <= F.col("n_words")))
+        .select("doc_id", "window_id", start.alias("start"))
     )
     candidates = (
         found.join(windows, "window_id")
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "words", "item_ids")).alias("candidates"))
     )
-    read_again = distinct.join(candidates, "doc_id").select(
-        "doc_id", "candidates", words_of(F.col("text")).alias("doc_words")
-    )
     same = F.filter(
-        "candidates",
-        lambda c: F.slice(F.col("doc_words"), c["start"] + 1, F.size(c["words"])) == c["words"],
+        "candidates", lambda c: F.slice(F.col("doc_words"), c["start"] + 1, F.size(c["words"])) == c["words"]
+    )
+    matched = (
+        distinct.select("doc_id", F.col("words").alias("doc_words")).join(candidates, "doc_id")
+        .select("doc_id", same.alias("matches"))
     )
-    # Naming doc_words twice keeps Spark from splitting the text anew for each candidate.
-    matched = read_again.where(F.size("doc_words") > 0).select("doc_id", same.alias("matches"))
     spans = F.array_sort(
         F.transform("matches", lambda m: F.struct(m["start"], (m["start"] + F.size(m["words"])).alias("end")))
     )
@@ -121,9 +106,9 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
         F.transform(F.array_distinct(F.flatten(F.transform("matches", lambda m: m["item_ids"]))), lambda i: i.cast("string"))
     )
     hits = matched.select("doc_id", covered.alias("n_hit"), ids.alias("item_ids")).dropDuplicates(["doc_id"])
-    n_hit, n_words = F.coalesce("n_hit", F.lit(0)).cast("long"), F.size(words_of(F.col("text"))).cast("long")
+    n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     return (
-        texts.select("doc_id", n_words.alias("n_words"))
+        split.select("doc_id", F.col("n_words").cast("long").alias("n_words"))
         .join(hits, "doc_id", "left")
         .select(
             "doc_id",

@@ -1,8 +1,8 @@
 """Removal of passages that were already seen in the corpus.
 
-To find repeats, texts are cut into pieces of at least four words. Pieces end at newlines
-and, within lines, at points that depend on the neighbouring words only, so a passage is
-cut alike wherever it stands. Every window of three consecutive pieces is hashed. Where a
+To find repeats, every line is a piece, and long lines are cut into pieces of at least four
+words, at points that depend on the neighbouring words only, so a passage is cut alike
+wherever it stands. Every window of three consecutive pieces is hashed. Where a
 window occurs more than once, all occurrences but the first in (doc_id, position) order
 are covered; overlapping windows are merged into one covered stretch. A stretch is removed
 if it holds three whole lines or about ``PASSAGE`` words, so a lone sentence that other texts
@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from spindex.llm.inputs import map_arrow, read
 from spindex.llm.words import hash_words, mix, run_hashes, text_slices
@@ -48,6 +49,7 @@ def piece_starts(words) -> np.ndarray:
     for k in range(1, REACH + 1):
         begins &= own < gap[REACH - k : REACH - k + n]
         begins &= own <= gap[REACH + k : REACH + k + n]
+    begins[newline[newline < n]] = True  # a line is never joined to the next one, however short
     begins[texts] = True
     return np.flatnonzero(begins)
 
@@ -59,6 +61,11 @@ def text_pieces(words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def hash_windows(batches):
+    """(window, check, doc_id, piece, sure) of every window of three pieces.
+
+    Of a window that a slice of texts holds several times, all but the first are repeats for
+    ``sure``. They get a window of their own, so a passage in most texts is no large group.
+    """
     for batch in batches:
         doc_ids = batch.column(0).to_numpy()
         for at, texts in text_slices(batch.column(1)):
@@ -68,14 +75,19 @@ def hash_windows(batches):
             text = np.repeat(np.arange(len(texts)), np.diff(first))
             whole = np.flatnonzero(text[: 1 - PIECES] == text[PIECES - 1 :])  # windows within a text
             starts, stops = pieces[whole], ends[whole + PIECES - 1]
+            window = run_hashes(words.hashes, starts, stops).view(np.int64)
+            check = run_hashes(mix(~words.hashes), starts, stops).astype(np.uint32).view(np.int32)
+            doc_id, piece = doc_ids[at + text[whole]], (whole - first[text[whole]]).astype(np.int32)
+            order = np.lexsort((piece, doc_id, check, window))
+            window, check, doc_id, piece = (c[order] for c in (window, check, doc_id, piece))
+            new = np.ones(len(order), bool)
+            new[1:] = (window[1:] != window[:-1]) | (check[1:] != check[:-1])
+            lead = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
+            sure = (doc_id != doc_id[lead]) | (piece != piece[lead])  # a repeated row is no repeat
+            window[sure] = mix(mix(doc_id[sure].view(np.uint64)) + piece[sure].astype(np.uint64)).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(run_hashes(words.hashes, starts, stops).view(np.int64)),
-                    pa.array(run_hashes(mix(~words.hashes), starts, stops).astype(np.uint32).view(np.int32)),
-                    pa.array(doc_ids[at + text[whole]]),
-                    pa.array((whole - first[text[whole]]).astype(np.int32)),
-                ],
-                names=["window", "check", "doc_id", "piece"],
+                [pa.array(c) for c in (window, check, doc_id, piece, sure)],
+                names=["window", "check", "doc_id", "piece", "sure"],
             )
 
 
@@ -120,25 +132,20 @@ def cut_passages(texts: pa.Array, windows: pa.Array) -> pa.Array:
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """docs with repeated passages removed from ``text``, and ``removed_windows``.
 
-    docs needs doc_id (a whole number) and text; other columns pass through. A text that
-    only repeats earlier ones becomes empty, if it is as long as a passage. Shorter texts,
-    null and empty texts and rows without a doc_id stay as they are. Rows that repeat a doc_id are
-    one document to this job: copies of a row are all kept.
+    docs needs doc_id (a whole number) and text; other columns pass through, but for an older
+    removed_windows, which is replaced. A text that only repeats earlier ones becomes
+    empty, if it is as long as a passage. Shorter texts, null and empty texts and rows
+    without a doc_id stay as they are. Rows that repeat a doc_id are one document to this
+    job: copies of a row are all kept.
     """
     from pyspark.sql.functions import arrow_udf
 
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
-    windows = map_arrow(texts, hash_windows, "window long, check int, doc_id long, piece int")
-    place = F.struct("doc_id", "piece")
-    repeated = (
-        windows.groupBy("window", "check")
-        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        .where("first != last")
-        .select("window", "check", "first")
-    )
+    windows = map_arrow(texts, hash_windows, "window long, check int, doc_id long, piece int, sure boolean")
+    in_order = Window.partitionBy("window", "check").orderBy("sure", "doc_id", "piece")
     covers = (
-        windows.join(repeated, ["window", "check"])
-        .where(place != F.col("first"))
+        windows.withColumn("place", F.rank().over(in_order))
+        .where("sure or place > 1")
         .groupBy(F.col("doc_id").alias("__id"))
         .agg(F.collect_set("piece").alias("__windows"))
     )

@@ -23,6 +23,7 @@ SHINGLE = 5
 BANDS, ROWS = 14, 5
 FREQUENT = 0.01  # a shingle in a smaller share of the texts weighs as if in this share
 COUNTERS = 1 << 18
+TURNS = 3  # members of a bucket's largest group that other texts are compared with
 
 # Quantiles of the distributions that consistent weighted sampling draws from.
 _random = np.random.default_rng(9)
@@ -195,9 +196,11 @@ def link_texts(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     are one document.
 
     Copies collapse to one text before any comparison. In a bucket all texts are first
-    compared with the smallest id, and in what is then still in several groups with the
-    largest. Of the rest, pairs are compared whose distances to the smallest id allow a
-    link (the distance is a metric), so large buckets of like texts take linear work.
+    compared with the smallest id. Where that leaves several groups, texts outside the
+    largest group are then compared with one member of it after another, which joins most
+    that belong to it. Only pairs that are still in different groups, and whose distances to
+    the smallest id allow a link (the distance is a metric), are compared one by one. So
+    large buckets of like texts take linear work, and no link between groups is missed.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     texts = docs.where("text is not null")
@@ -241,14 +244,20 @@ def link_texts(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     )
 
     reach = 1 - similarity + 1e-9
-    last = rows.groupBy("bucket").agg(F.max(F.struct("text_id", "group", "distance")).alias("last"))
-    pairs = (
-        rows.join(last, "bucket")
-        .where((F.col("group") != F.col("last.group")) & (F.abs(F.col("distance") - F.col("last.distance")) <= reach))
-        .select(F.col("text_id").alias("a"), F.col("last.text_id").alias("b"))
-    )
-    links = links.unionByName(compare(pairs.where("a != b").distinct()))
-    rows = still_apart(rows, grouped(links))
+    for turn in range(TURNS):
+        by_chance = F.xxhash64("text_id", F.lit(turn))
+        groups = rows.groupBy("bucket", "group").agg(
+            F.count("*").alias("n"), F.min_by(F.struct("text_id", "distance"), by_chance).alias("member")
+        )
+        largest = groups.groupBy("bucket").agg(F.max(F.struct("n", "group", "member")).alias("largest"))
+        pairs = (
+            rows.join(largest, "bucket")
+            .where(F.col("group") != F.col("largest.group"))
+            .where(F.abs(F.col("distance") - F.col("largest.member.distance")) <= reach)
+            .select(F.col("text_id").alias("a"), F.col("largest.member.text_id").alias("b"))
+        )
+        links = links.unionByName(compare(pairs.distinct()))
+        rows = still_apart(rows, grouped(links))
 
     # One side of every pair left is outside the group of the bucket's leader.
     home = rows.where("text_id = leader").select("bucket", F.col("group").alias("home"))

@@ -86,11 +86,36 @@ def test_lone_repeated_sentences_stay_and_long_passages_go(spark):
     assert short.split("\n")[1] not in out[5].text and out[5].removed_windows > 0
 
 
+def test_short_lines_equal_plain_window_search(spark):
+    pick = random.Random(8)
+    menu = ["Home", "About us", "Contact", "Log in", "Help"]
+    lines = [made_text(pick, pick.randint(1, 6)) for _ in range(60)]
+    rows = [(k, [*menu, *pick.choices(lines, k=3)] if k < 4 else []) for k in range(60)]
+    for _, own in rows[4:]:
+        for _ in range(4):
+            at = pick.randrange(56)
+            own += lines[at : at + pick.randint(1, 5)]
+    table = spark.createDataFrame([(k, "\n".join(own)) for k, own in rows], "doc_id long, text string").repartition(6)
+    cut = {r.doc_id: r.text for r in remove_repeated_lines(table).collect()}
+    seen = set()
+    for k, own in rows:
+        covered = set()
+        for at in range(len(own) - 2):
+            window = tuple(own[at : at + 3])
+            if window in seen:
+                covered |= {at, at + 1, at + 2}
+            seen.add(window)
+        assert cut[k].rstrip("\n") == "\n".join(line for at, line in enumerate(own) if at not in covered), k
+    assert cut[0].startswith("Home") and "About" not in cut[1]
+
+
 def test_line_dedup_of_odd_tables(odd_docs, no_docs):
     assert remove_repeated_lines(no_docs).count() == 0
     out = remove_repeated_lines(odd_docs)
     assert out.count() == odd_docs.count() and set(odd_docs.columns) <= set(out.columns)
     texts = {r.doc_id: r.text for r in out.collect()}
+    again = remove_repeated_lines(odd_docs.where("doc_id = 6").union(odd_docs.where("doc_id = 6")))
+    assert [len(r.text) for r in again.collect()] == [len(texts[6])] * 2  # a repeated row is no repeat
     assert len(texts[6]) > 10_000 and len(texts[7]) < len(texts[6]) / 10  # 7 is a copy of 6
 
 
