@@ -30,8 +30,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without passages that earlier ones hold; n_chars is brought up to date."""
-    cut = remove_repeated_lines(docs)
+    """The documents without passages that earlier ones hold; n_chars is brought up to date.
+
+    A document of which nothing is left, such as a copy, goes.
+    """
+    cut = remove_repeated_lines(docs).where(F.expr(r"coalesce(removed_windows, 0) = 0 or text rlike '\\S'"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         cut = cut.withColumn("n_chars", F.when(F.col("removed_windows") > 0, length).otherwise(F.col("n_chars")))
