@@ -42,16 +42,20 @@ def item_windows(items: DataFrame) -> DataFrame:
 
 
 def split_texts(docs: DataFrame) -> DataFrame:
-    """(doc_id, words, n_words); stored, since splitting costs more than reading words again."""
-    split = docs.select("doc_id", words_of(F.col("text")).alias("words"))
-    return materialize(split.withColumn("n_words", F.size("words")))
+    """(doc_id, spaced, n_words): the words of each text with single spaces between them.
+
+    Stored, since finding words costs more than cutting at spaces; a string takes less
+    memory and shuffles smaller than a list of words.
+    """
+    words = docs.select("doc_id", words_of(F.col("text")).alias("words"))
+    return materialize(words.select("doc_id", F.array_join("words", " ").alias("spaced"), F.size("words").alias("n_words")))
 
 
 def rarest_words(windows: DataFrame, split: DataFrame) -> DataFrame:
     """(word, window_id, offset, length): the rarest word of each window that can occur at all."""
     placed = windows.select("window_id", F.size("words").alias("length"), F.posexplode("words").alias("offset", "word"))
     # Counting comes before any join, so each task sends a frequent word on once.
-    counts = split.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    counts = split.where("n_words > 0").select(F.explode(F.split("spaced", " ")).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
     found = placed.join(counts, "word", "left").withColumn("n", F.coalesce("n", F.lit(0)))
     rarest = F.min(F.struct("n", "word", "offset", "length")).alias("r")
     return materialize(found.groupBy("window_id").agg(rarest).where("r.n > 0").select("window_id", "r.word", "r.offset", "r.length"))
@@ -72,7 +76,7 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     windows = item_windows(items)
     start = F.col("at") - F.col("offset")
     found = materialize(
-        distinct.select("doc_id", "n_words", F.posexplode("words").alias("at", "word"))
+        distinct.where("n_words > 0").select("doc_id", "n_words", F.posexplode(F.split("spaced", " ")).alias("at", "word"))
         .join(rarest_words(windows, distinct), "word")
         .where((start >= 0) & (start + F.col("length") <= F.col("n_words")))
         .select("doc_id", "window_id", start.alias("start"))
@@ -82,12 +86,13 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "words", "item_ids")).alias("candidates"))
     )
-    same = F.filter(
-        "candidates", lambda c: F.slice(F.col("doc_words"), c["start"] + 1, F.size(c["words"])) == c["words"]
-    )
-    matched = (
-        distinct.select("doc_id", F.col("words").alias("doc_words")).join(candidates, "doc_id")
-        .select("doc_id", same.alias("matches"))
+    # Going over a list of one cuts each text once, not anew for each candidate.
+    same = F.transform(
+        F.array(F.split("spaced", " ")),
+        lambda words: F.filter("candidates", lambda c: F.slice(words, c["start"] + 1, F.size(c["words"])) == c["words"]),
+    )[0]
+    matched = materialize(
+        distinct.select("doc_id", "spaced").join(candidates, "doc_id").select("doc_id", same.alias("matches"))
     )
     spans = F.array_sort(
         F.transform("matches", lambda m: F.struct(m["start"], (m["start"] + F.size(m["words"])).alias("end")))
