@@ -94,8 +94,22 @@ def hash_windows(batches):
 def cut_passages(texts: pa.Array, windows: pa.Array) -> pa.Array:
     """The texts without the passages covered by the windows that start at the given pieces.
 
-    Also returns how many of the windows were in removed passages.
+    Also returns how many of the windows were in removed passages. Texts without such
+    windows are handed back as they are.
     """
+    repeats = np.flatnonzero(windows.is_valid().to_numpy(zero_copy_only=False))
+    places = np.zeros(len(texts), np.int64)
+    places[repeats] = np.arange(len(repeats)) + len(texts)
+    places[places == 0] = np.flatnonzero(places == 0)
+    cut, removed = cut_repeats(texts.take(pa.array(repeats)), windows.take(pa.array(repeats)))
+    counts = np.zeros(len(texts), np.int32)
+    counts[repeats] = removed
+    whole = pa.concat_arrays([texts, pa.array(cut, texts.type)]).take(pa.array(places))
+    return pa.StructArray.from_arrays([whole.cast(pa.string()), pa.array(counts)], ["text", "removed"])
+
+
+def cut_repeats(texts: pa.Array, windows: pa.Array) -> tuple[list[str], list[int]]:
+    """The cut texts, and how many windows were in what was removed from each."""
     kept, removed = [], []
     for at, part in text_slices(texts):
         words = hash_words(part)
@@ -126,7 +140,7 @@ def cut_passages(texts: pa.Array, windows: pa.Array) -> pa.Array:
             starts[0] = begin
             parts = [words.data[starts[k] : starts[k + 1]].tobytes() for k in np.flatnonzero(~covered)]
             kept.append(b"".join(parts).decode())
-    return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(removed, pa.int32())], ["text", "removed"])
+    return kept, removed
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
