@@ -29,6 +29,23 @@ def requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "search_requests").dropDuplicates(["request_id"])
 
 
+def request_status(asked: DataFrame, known: DataFrame) -> DataFrame:
+    """Requests with their status, for the number of known terms (n_known) of each (size, terms)."""
+    joined = asked.join(known.select(*KEY, "n_known"), KEY, "left")
+    n_terms = F.size("terms").cast("long")
+    status = (
+        F.when(n_terms == 0, "no_terms")
+        .when(~F.col("index_ok"), "unknown_index")
+        .when(F.coalesce("n_known", F.lit(0)) == 0, "no_known_terms")
+        .otherwise("ok")
+    )
+    n_known = F.when(F.col("index_ok") & (n_terms > 0), F.coalesce("n_known", F.lit(0))).otherwise(0)
+    return joined.select(
+        "request_id", "client_id", "issued_at", "size", "index_size", "terms",
+        status.alias("status"), n_terms.alias("n_terms"), n_known.cast("long").alias("n_known"),
+    )
+
+
 class RequestSearch:
     """Answers of every logged request against its requested index."""
 
@@ -68,19 +85,7 @@ class RequestSearch:
 
     def status(self) -> DataFrame:
         """(request_id, status, n_terms, n_known) with the documented precedence."""
-        joined = self.requests.join(self.known.select(*KEY, "n_known"), KEY, "left")
-        n_terms = F.size("terms").cast("long")
-        status = (
-            F.when(n_terms == 0, "no_terms")
-            .when(~F.col("index_ok"), "unknown_index")
-            .when(F.coalesce("n_known", F.lit(0)) == 0, "no_known_terms")
-            .otherwise("ok")
-        )
-        n_known = F.when(F.col("index_ok") & (n_terms > 0), F.coalesce("n_known", F.lit(0))).otherwise(0)
-        return joined.select(
-            "request_id", "client_id", "issued_at", "size", "index_size", KEY[1],
-            status.alias("status"), n_terms.alias("n_terms"), n_known.cast("long").alias("n_known"),
-        )
+        return request_status(self.requests, self.known)
 
     def match_counts(self) -> DataFrame:
         """(request_id, n_matches) for requests with at least one match."""
@@ -135,7 +140,23 @@ def analyze_queries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def query_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RequestSearch(spark, base_dir).status().select("request_id", "status", "n_terms", "n_known")
+    """(request_id, status, n_terms, n_known) of every request.
+
+    Only which terms an index knows matters here, so its postings are reduced to distinct
+    terms where they are read, and no articles are looked up.
+    """
+    valid, _ = requested_sizes(spark, base_dir)
+    sizes = sorted({*valid, DEFAULT_SIZE})
+    index = ensure_indexes(spark, base_dir, sizes).read_sizes(sizes)
+    asked = with_query_terms(requests(spark, base_dir), stop_words(spark)).select(
+        "request_id", "client_id", "issued_at", "index_size", "terms",
+        F.coalesce("index_size", F.lit(DEFAULT_SIZE).cast("long")).alias("size"),
+        (F.col("index_size").isNull() | F.col("index_size").isin(valid)).alias("index_ok"),
+    )
+    qterms = key_terms(asked.where("index_ok").select(*KEY).distinct(), KEY)
+    terms = index.select("size", "term").join(qterms.select("size", "term").distinct(), ["size", "term"], "left_semi").distinct()
+    known = qterms.join(terms, ["size", "term"]).groupBy(*KEY).agg(F.count("*").alias("n_known"))
+    return request_status(asked, known).select("request_id", "status", "n_terms", "n_known")
 
 
 def term_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
