@@ -28,11 +28,11 @@ def labelled_sample(
 ) -> DataFrame:
     """(doc_id, label, text) of at most ``per_class`` documents of every class.
 
-    Texts that are null, blank or longer than ``max_chars`` are not picked, which bounds
-    the sample in bytes.
+    Null and blank texts are not picked. Of a text longer than ``max_chars``, pieces from all
+    over it are taken, which bounds the sample in bytes.
     """
-    usable = F.col("text").isNotNull() & (F.length(F.trim("text")) > 0) & (F.length("text") <= max_chars)
-    return pick_labelled(docs.where(usable), classes, per_class)
+    usable = F.col("text").isNotNull() & (F.length(F.trim("text")) > 0)
+    return pick_labelled(docs.where(usable), classes, per_class).withColumn("text", excerpt(F.col("text"), max_chars))
 
 
 def pick_labelled(usable: DataFrame, classes: DataFrame, per_class: int) -> DataFrame:

@@ -69,6 +69,18 @@ def test_quality_of_held_out_texts(labelled, odd_docs, no_docs):
     assert quality.score_quality(odd_docs, quality.learn_quality(docs, classes.limit(0))).count() == len(odd)
 
 
+def test_a_class_of_long_texts_only_is_learned(labelled):
+    for label, learn, score in (
+        ("toxic", toxicity.learn_toxicity, toxicity.score_toxicity), ("good", quality.learn_quality, quality.score_quality)
+    ):
+        longer = F.when(F.col(label) == 1, F.expr("repeat(text || ' ', int(25000 / length(text)) + 1)")).otherwise(F.col("text"))
+        docs, classes, held_out = halves(labelled.withColumn("text", longer), label)
+        scored = score(held_out, learn(docs, classes))
+        column = next(c for c in scored.columns if c not in held_out.columns)
+        means = dict(scored.groupBy(label).agg(F.avg(column)).collect())
+        assert means[1] > means[0] + 0.5, label
+
+
 def test_language_of_held_out_texts(labelled, odd_docs, no_docs):
     docs, classes, held_out = halves(labelled, "lang")
     learned = language.learn_languages(docs, classes)
