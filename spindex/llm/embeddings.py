@@ -82,8 +82,9 @@ def hash_vectors(projections: int, tables: int, width: int):
                     pa.ListArray.from_arrays(
                         np.arange(len(rows) + 1, dtype=np.int32) * units.shape[1], units.reshape(-1)
                     ),
+                    batch.column(2).take(pa.array(rows)),
                 ],
-                names=["vec_id", "keys", "unit"],
+                names=["vec_id", "keys", "unit", "copies"],
             )
 
     return run
@@ -128,7 +129,10 @@ def compare_blocks(cosine: float):
                 i, j = i[new], j[new]
             if not len(i):
                 continue
-            links = np.bincount(i, minlength=len(ids)) + np.bincount(j, minlength=len(ids))
+            copies = group.column("copies").to_numpy()
+            links = np.zeros(len(ids), np.int64)
+            np.add.at(links, i, copies[j])
+            np.add.at(links, j, copies[i])
             root = ids.copy()
             while True:
                 low = np.minimum(root[i], root[j])
@@ -158,18 +162,28 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95, recall: float = 0.95)
     vec_id are left out; of rows that repeat one, the smallest vector counts. Shorter
     vectors are filled up with zeros.
 
-    A bucket of any size is cut into blocks, each pair of which is a group of its own.
+    Equal vectors are compared as one, which counts as often as it occurs. A bucket of
+    any size is cut into blocks, each pair of which is a group of its own.
     Only counts and one root per vector leave a group, never its pairs.
     """
     rows = materialize(
         vectors.where("vec_id is not null")
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
         .agg(F.min("embedding").alias("embedding"))
+        # Hashes pass over nulls in an array, hence its size.
+        .withColumns({"hash1": F.xxhash64("embedding"), "hash2": F.xxhash64(F.size("embedding"), "embedding")})
     )
+    first = rows.groupBy("hash1", "hash2").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    members = materialize(
+        rows.select("vec_id", "hash1", "hash2").join(first, ["hash1", "hash2"]).select("vec_id", "first_id", "copies")
+    )
+    different = rows.join(members.where("vec_id = first_id"), "vec_id").select("vec_id", "embedding", "copies")
     count, width = rows.agg(F.count("*"), F.max(F.size("embedding"))).first()
     projections, tables = table_sizes(count, cosine, recall)
     hashing = hash_vectors(projections, tables, max(width or 0, 1))
-    hashed = materialize(map_arrow(rows, hashing, "vec_id long, keys array<long>, unit array<double>"))
+    hashed = materialize(
+        map_arrow(different, hashing, "vec_id long, keys array<long>, unit array<double>, copies long")
+    )
     placed = hashed.select("vec_id", F.posexplode("keys").alias("table", "key"))
     shared = (
         placed.groupBy("table", "key")
@@ -185,7 +199,7 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95, recall: float = 0.95)
         .join(hashed, "vec_id")
         .select(
             "table", "key", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"),
-            "own", "vec_id", "unit", "keys",
+            "own", "vec_id", "unit", "keys", "copies",
         )
     )
     group = ["table", "key", "left", "right"]
@@ -194,15 +208,16 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95, recall: float = 0.95)
             blocks.repartition(*group).sortWithinPartitions(*group), compare_blocks(cosine), "a long, b long, n long"
         )
     )
-    counts = found.groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("n_links"))
-    component = F.coalesce("component", "vec_id")
+    counts = found.groupBy(F.col("a").alias("first_id")).agg(F.sum("n").alias("n"))
+    links = F.when(F.col("usable"), F.coalesce("n", F.lit(0)) + F.col("copies") - 1).otherwise(0)
+    component = F.when(F.col("usable"), F.coalesce("component", "first_id")).otherwise(F.col("vec_id"))
     return (
-        rows.select("vec_id")
-        .join(counts, "vec_id", "left")
-        .join(components(found.select("a", "b")).withColumnRenamed("id", "vec_id"), "vec_id", "left")
+        members.join(hashed.select(F.col("vec_id").alias("first_id"), F.lit(True).alias("usable")), "first_id", "left")
+        .join(counts, "first_id", "left")
+        .join(components(found.select("a", "b")).withColumnRenamed("id", "first_id"), "first_id", "left")
         .select(
             "vec_id",
-            F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+            links.cast("long").alias("n_links"),
             component.alias("component_id"),
             (component == F.col("vec_id")).alias("kept"),
         )

@@ -38,10 +38,13 @@ def letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     at = np.frombuffer(lowered.buffers()[1], np.int64, len(lowered) + 1, 8 * lowered.offset)
     data = np.frombuffer(lowered.buffers()[2] or b"", np.uint8)[at[0] : at[-1]]
     at = at - at[0]
-    # Signs beyond ASCII that are no letters start with byte 0xE2, as dashes and quotes do.
-    inside = LETTER[data] & (data != 0xE2)
+    # Dashes, quotes and other signs are U+2000 to U+2BFF and U+2E00 to U+2E7F: byte 0xE2 and
+    # then less than 0xB0, 0xB8 or 0xB9. Between and after them are letters, as Tifinagh.
+    second = np.append(data[1:], np.uint8(0))
+    sign = (data == 0xE2) & ((second < 0xB0) | (second == 0xB8) | (second == 0xB9))
+    inside = LETTER[data] & ~sign
     for k in (1, 2):
-        inside[k:] &= data[: len(data) - k] != 0xE2
+        inside[k:] &= ~sign[: len(data) - k]
     keep = inside.copy()
     keep[1:] |= inside[:-1]
     starts = np.concatenate([[0], np.cumsum(keep)])[at]

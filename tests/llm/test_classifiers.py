@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -129,3 +130,10 @@ def test_automaton_finds_exactly_the_substrings():
         for symbol in probe:
             state = moves[state].get(symbol) if state is not None else None
         assert (state is not None) == (probe in labelled)
+
+
+def test_letters_of_rare_scripts_are_letters():
+    texts = pa.array(["ⵜⴰⵎⴰ — ⵣⵖ", "ⲁⲃ", "…“—” ⸺ → 12", "a–b"])
+    data, at = language.letters(texts)
+    found = [data[a:b].tobytes().decode() for a, b in zip(at, at[1:])]
+    assert [f.split() for f in found] == [["ⵜⴰⵎⴰ", "ⵣⵖ"], ["ⲁⲃ"], [], ["a", "b"]]

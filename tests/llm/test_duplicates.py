@@ -175,3 +175,13 @@ def test_vectors_of_different_length_link_across_batches(spark):
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert all(out[100 + i] == out[i] for i in range(40))
+
+
+def test_equal_vectors_count_as_often_as_they_occur(spark):
+    near, far = [1.0, 0.1, 0.0], [0.0, 0.0, 1.0]
+    rows = [(i, [1.0, 0.0, 0.0]) for i in range(10, 5010)] + [(5, near), (6, near), (7, far), (8, [1.0, None]), (9, [1.0])]
+    rows += [(1, None), (2, None), (3, [])]
+    out = {r.vec_id: r for r in link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert len(out) == len(rows)
+    assert all((out[i].n_links, out[i].component_id) == (5002, 5) for i in [5, 6, 9, *range(10, 5010)])
+    assert all((out[i].n_links, out[i].component_id, out[i].kept) == (0, i, True) for i in (1, 2, 3, 7, 8))
