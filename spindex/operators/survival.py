@@ -41,6 +41,8 @@ def kept_words(older: list[str], newer: list[str]) -> list[int]:
         start += 1
     found = list(range(start)) + [-1] * (len(newer) - start)
     older, newer = older[start:], newer[start:]
+    if not older or not newer:
+        return found
     size, full = len(older), (1 << len(older)) - 1
     places, masks = defaultdict(list), defaultdict(int)
     for at, word in enumerate(older):
