@@ -18,7 +18,8 @@ from spindex.operators.expressions import expression, match_expressions
 from spindex.operators.search import divide, key_terms, lookup, with_query_terms
 from spindex.plans.indexing import DEFAULT_SIZE, ensure_indexes, requested_sizes
 from spindex.sources.scratch import materialize
-from spindex.sources.store import IndexStore, new_folder
+from spindex.sources.merged import BucketTable
+from spindex.sources.store import IndexStore, corpus_folder, new_folder
 from spindex.sources.tables import read_table
 
 KEY = ["size", "terms"]
@@ -492,12 +493,21 @@ def popular_phrases(spark: SparkSession, base_dir: str, k: int = 20) -> DataFram
     return top.select(F.row_number().over(w).alias("rank"), F.col("norm").alias("phrase"), "n_requests")
 
 
+def popular_results_cache(spark: SparkSession, base_dir: str) -> BucketTable:
+    """The stored cache; its read() gives the results of the last finished run."""
+    path = f"{corpus_folder(spark, base_dir)}/popular_results_cache"
+    return BucketTable(spark, path, "rank", "rank int, phrase string, article_id long", buckets=1)
+
+
 def cache_popular_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Answer the most requested phrases and replace the stored cache with the results."""
     popular = popular_phrases(spark, base_dir)
     keyed, _, matches = phrase_search(spark, base_dir, popular, F.lit(DEFAULT_SIZE).cast("long"), key_col="rank")
     names = popular.select("rank", "phrase")
     cache = keyed.join(matches, KEY).join(names, "rank").select(F.col("rank").cast("int"), "phrase", "article_id")
-    return _write_table(cache, spark, base_dir, "popular_results_cache")
+    table = popular_results_cache(spark, base_dir)
+    table.replace(cache)
+    return table.read()
 
 
 def client_activity(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -91,6 +91,17 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in a folder; none if there is no such folder."""
+    p, fs = _hadoop_path(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    p, fs = _hadoop_path(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
 def source_fingerprint(spark: SparkSession, path: str) -> str:
     """Identity of an input table: qualified path, bytes, file count and mtime."""
     p, fs = _hadoop_path(spark, path)

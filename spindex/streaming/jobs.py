@@ -2,11 +2,9 @@
 
 Every stream reads its table with the declared schema, keeps its progress in a
 checkpoint folder under ``spark.checkpoint.dir`` and lands results through
-``foreachBatch`` in stored tables. Upsert tables are partitioned by a hash bucket
-of their key; a micro-batch reads only the buckets it touches, merges, cuts the
-lineage with ``checkpoint()`` and rewrites exactly those buckets with dynamic
-partition overwrite. Re-running a batch after a failure recomputes the same
-merge, so restarts neither lose nor double-apply rows.
+``foreachBatch`` in stored tables, of which a micro-batch reads and rewrites only the
+buckets it touches (``sources.merged``). Re-running a batch after a failure recomputes
+the same merge, so restarts neither lose nor double-apply rows.
 
 The jobs run with ``Trigger.AvailableNow`` (process everything available, then
 stop) and return the stored table; a scheduler can start them again at any time
@@ -24,13 +22,13 @@ from pyspark.sql import functions as F
 from spindex.functions.text import stop_words
 from spindex.operators.corpus import latest_rows
 from spindex.operators.postings import postings
-from spindex.plans.edit_jobs import normalized_op
+from spindex.plans.edit_jobs import CORPUS_STATE, deciding_events, delivery_events, edit_events
 from spindex.plans.indexing import DEFAULT_SIZE, ensure_indexes, requested_sizes
 from spindex.plans.search_jobs import RequestSearch
-from spindex.sources.store import is_folder, path_exists, store_root
-from spindex.sources.tables import SCHEMAS, read_table, table_path
-
-BUCKETS = 16
+from spindex.sources.merged import BucketTable, buckets_for
+from spindex.sources.scratch import materialize
+from spindex.sources.store import is_folder, store_root
+from spindex.sources.tables import SCHEMAS, table_path
 
 
 # -- plumbing -------------------------------------------------------------------
@@ -62,51 +60,6 @@ def read_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch:
     return stream.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)  # a stream reads folders only
 
 
-def bucket_of(col: str, buckets: int = BUCKETS):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
-class BucketTable:
-    """A Parquet table partitioned by ``bucket`` = hash(key) mod n, merged by bucket."""
-
-    def __init__(self, spark: SparkSession, path: str, key: str, schema: str, buckets: int = BUCKETS):
-        self.spark, self.path, self.key, self.schema, self.buckets = spark, path, key, schema, buckets
-
-    def read(self) -> DataFrame:
-        if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.schema + ", bucket int")
-        rows = self.spark.read.schema(self.schema + ", bucket int").parquet(self.path)
-        return rows.where(F.col(self.key).isNotNull())
-
-    def merge(self, changes: DataFrame, combine) -> None:
-        """Rewrite the buckets touched by ``changes``: combine(old_rows, changes)
-        gives their new content (both without the bucket column).
-
-        Dynamic overwrite replaces only buckets that get rows, so each touched bucket
-        also gets a row without a key, which ``read`` leaves out: a bucket whose last
-        row was deleted is then empty on disk, too."""
-        changes = changes.withColumn("bucket", bucket_of(self.key, self.buckets)).checkpoint()
-        touched = [r["bucket"] for r in changes.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        old = self.read().where(F.col("bucket").isin(touched)).drop("bucket")
-        merged = combine(old, changes.drop("bucket")).withColumn("bucket", bucket_of(self.key, self.buckets))
-        marks = self.spark.createDataFrame([(b,) for b in touched], "bucket int")
-        merged = merged.unionByName(marks, allowMissingColumns=True).checkpoint()
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(self.path)
-        )
-
-    def ensure(self, initial: DataFrame) -> None:
-        """Write the initial content once, if the table does not exist yet."""
-        if not path_exists(self.spark, self.path):
-            initial.withColumn("bucket", bucket_of(self.key, self.buckets)).write.mode(
-                "errorifexists").partitionBy("bucket").parquet(self.path)
-
-
 def run_stream(stream: DataFrame, spark: SparkSession, name: str, handler, output_mode: str = "append") -> None:
     location = os.path.join(checkpoint_root(spark), "streams", name)
     query = (
@@ -126,7 +79,8 @@ def ingest_article_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     (largest load_seq); copies and out-of-order rows change nothing."""
     name = scope(base_dir, "ingest_articles")
     table = BucketTable(spark, os.path.join(store_root(spark), name),
-                        "article_id", "article_id long, revision_id long, load_seq long, text string")
+                        "article_id", "article_id long, revision_id long, load_seq long, text string",
+                        buckets_for(spark, table_path(base_dir, "articles")))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         latest = latest_rows(batch.select("article_id", "revision_id", "load_seq", "text"))
@@ -138,7 +92,7 @@ def ingest_article_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
     checkpoint_root(spark)
     run_stream(read_stream(spark, base_dir, "articles"), spark, name, upsert)
-    return table.read().drop("bucket")
+    return table.read()
 
 
 # -- request log -----------------------------------------------------------------
@@ -150,7 +104,8 @@ REQUEST_DDL = ("request_id long, client_id long, phrase string, index_size long,
 def stream_requests_to_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land the request log in a stored table with one row per request_id."""
     name = scope(base_dir, "requests_table")
-    table = BucketTable(spark, os.path.join(store_root(spark), name), "request_id", REQUEST_DDL)
+    table = BucketTable(spark, os.path.join(store_root(spark), name), "request_id", REQUEST_DDL,
+                        buckets_for(spark, table_path(base_dir, "search_requests")))
 
     def insert_new(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.dropDuplicates(["request_id"])
@@ -158,7 +113,7 @@ def stream_requests_to_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
     checkpoint_root(spark)
     run_stream(read_stream(spark, base_dir, "search_requests"), spark, name, insert_new)
-    return table.read().drop("bucket")
+    return table.read()
 
 
 def streaming_search_answers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -180,51 +135,39 @@ def streaming_search_answers(spark: SparkSession, base_dir: str) -> DataFrame:
 
     checkpoint_root(spark)
     run_stream(read_stream(spark, base_dir, "search_requests"), spark, name, answer)
-    return answers.read().drop("bucket")
+    return answers.read()
 
 
 # -- change feed -----------------------------------------------------------------
 
 def incremental_index_update(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Keep the whole-corpus index current from the change feed.
+    """Keep the whole-corpus index current from deliveries and the change feed.
 
-    The index table starts as the index of the latest deliveries. A second table
-    keeps, per edited article, its winning edit by (edited_at, edit_id). Each
-    micro-batch merges its edits into that table (a late edit only wins if it is
-    newer by edited_at) and replaces all postings of the articles it touched.
+    Both are streams. A stored corpus keeps what decides each article's text: its last
+    edit by (edited_at, edit_id), or else its latest delivery. Each micro-batch merges its
+    rows into that corpus, then replaces all postings of the articles it touched.
     """
     name = scope(base_dir, "live_index")
     root = store_root(spark)
     stops = stop_words(spark)
-    index = BucketTable(spark, os.path.join(root, name), "article_id", "term string, article_id long, tf long")
-    winners = BucketTable(spark, os.path.join(root, name + "-edits"), "article_id",
-                          "article_id long, edited_at timestamp, edit_id long, op string, text string")
-    base = latest_rows(read_table(spark, base_dir, "articles")).select("article_id", "text")
-    index.ensure(postings(base, stops).select("term", "article_id", "tf"))
+    buckets = buckets_for(spark, table_path(base_dir, "articles"))
+    index = BucketTable(spark, os.path.join(root, name), "article_id", "term string, article_id long, tf long", buckets)
+    corpus = BucketTable(spark, os.path.join(root, name + "-corpus"), "article_id", CORPUS_STATE, buckets)
 
-    def newest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("article_id").agg(
-            F.max_by(F.struct("edited_at", "edit_id", "op", "text"), F.struct("edited_at", "edit_id")).alias("w")
-        ).select("article_id", "w.*")
+    def replace_postings(old: DataFrame, new: DataFrame) -> DataFrame:
+        kept = old.join(new.select("article_id").distinct(), "article_id", "left_anti")
+        return kept.unionByName(new.where("term is not null"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        edits = batch.dropDuplicates(["edit_id"]).select(
-            "article_id", "edited_at", "edit_id", normalized_op(F.col("op")).alias("op"), "text")
-        winners.merge(newest(edits), lambda old, new: newest(old.unionByName(new)))
-        touched = edits.select("article_id").distinct()
-        current = winners.read().drop("bucket").join(touched, "article_id", "left_semi")
-        texts = current.where(F.col("op") == "upsert").select("article_id", "text")
-        fresh = postings(texts, stops).select("term", "article_id", "tf")
-        touched_ids = touched.checkpoint()
-        index.merge(
-            fresh.unionByName(
-                touched_ids.select(F.lit(None).cast("string").alias("term"), "article_id",
-                                   F.lit(None).cast("long").alias("tf"))
-            ),
-            lambda old, new: old.join(new.select("article_id").distinct(), "article_id", "left_anti").unionByName(
-                new.where(F.col("term").isNotNull())),
-        )
+        events = materialize(deciding_events(batch))
+        corpus.merge(events, lambda old, new: deciding_events(old.unionByName(new)))
+        current = corpus.read().join(events.select("article_id"), "article_id", "left_semi")
+        fresh = postings(current.where("not is_deleted").select("article_id", "text"), stops)
+        # A row without a term marks an article whose old postings go, even if it has no new ones.
+        touched = events.select(F.lit(None).cast("string").alias("term"), "article_id", F.lit(None).cast("long").alias("tf"))
+        index.merge(fresh.select("term", "article_id", "tf").unionByName(touched), replace_postings)
 
     checkpoint_root(spark)
-    run_stream(read_stream(spark, base_dir, "article_edits"), spark, name, apply)
-    return index.read().drop("bucket")
+    run_stream(delivery_events(read_stream(spark, base_dir, "articles")), spark, name + "-articles", apply)
+    run_stream(edit_events(read_stream(spark, base_dir, "article_edits")), spark, name + "-edits", apply)
+    return index.read()

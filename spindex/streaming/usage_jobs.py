@@ -16,9 +16,10 @@ from spindex.functions.text import normal_form
 from spindex.operators.sessions import sessions
 from spindex.plans.indexing import DEFAULT_SIZE, ensure_indexes, requested_sizes
 from spindex.plans.search_jobs import RequestSearch, utc_day
+from spindex.sources.merged import BucketTable
 from spindex.sources.scratch import shared_dir
 from spindex.sources.store import path_exists, store_root
-from spindex.streaming.jobs import BucketTable, read_stream, run_stream, scope
+from spindex.streaming.jobs import read_stream, run_stream, scope
 
 SKETCH_SIZE = 14  # log2 of a sketch's counters: a standard error of 0.8 %
 
