@@ -24,6 +24,7 @@ LINES = 3
 PIECES = 3  # of a window
 PASSAGE = 40  # words that are a passage, however few lines they stand in
 MISSED = 6  # words that a covered stretch lacks, on average, at an end within a line
+BLANK = np.isin(np.arange(256), (9, 10, 13, 32))
 REACH = 3  # a piece ends at the strongest of the gaps this many words around it
 
 
@@ -111,34 +112,40 @@ def cut_passages(texts: pa.Array, windows: pa.Array) -> pa.Array:
 def cut_repeats(texts: pa.Array, windows: pa.Array) -> tuple[list[str], list[int]]:
     """The cut texts, and how many windows were in what was removed from each."""
     kept, removed = [], []
+    covers_at = np.append(0, np.cumsum(windows.value_lengths().to_numpy(zero_copy_only=False)))
+    all_covers = windows.flatten().to_numpy().astype(np.int64)
     for at, part in text_slices(texts):
         words = hash_words(part)
         pieces, first = text_pieces(words)
-        lines = line_starts(words)
-        blank = np.flatnonzero(np.isin(words.data, (9, 10, 13, 32)))
+        in_line = np.ones(len(words.hashes) + 1, np.int64)  # 0 at a word that begins a line
+        in_line[line_starts(words)] = 0
+        lines = np.cumsum(1 - in_line)
+        blank = np.flatnonzero(BLANK[words.data])
         for i, text in enumerate(part):
-            covers = np.array(windows[at + i].as_py() or [], np.int64)
+            covers = all_covers[covers_at[at + i] : covers_at[at + i + 1]]
             own = pieces[first[i] : first[i + 1]]
             covered = np.zeros(len(own), bool)
             for k in range(PIECES):
                 covered[covers + k] = True
             bounds = np.append(own, words.first[i + 1])
             edges = np.flatnonzero(np.diff(covered, prepend=False, append=False))
-            for a, b in zip(edges[::2], edges[1::2]):
-                whole = np.searchsorted(lines, bounds[b], "right") - 1 - np.searchsorted(lines, bounds[a])
-                size = bounds[b] - bounds[a] + MISSED * int((~np.isin(bounds[[a, b]], lines)).sum())
-                covered[a:b] = whole >= LINES or size >= PASSAGE
+            a, b = bounds[edges[::2]], bounds[edges[1::2]]
+            whole = lines[b] - lines[a] - in_line[a]
+            passage = (whole >= LINES) | (b - a + MISSED * (in_line[a] + in_line[b]) >= PASSAGE)
+            for stretch in np.flatnonzero(~passage):
+                covered[edges[2 * stretch] : edges[2 * stretch + 1]] = False
             removed.append(int(covered[covers].sum()))
             if not removed[-1]:
                 kept.append(text.as_py())
                 continue
             begin, end = words.text_at[i], words.text_at[i + 1]
             # A piece starts behind the last blank before its first word.
-            before = np.searchsorted(blank, words.starts[own]) - 1
+            edges = np.flatnonzero(np.diff(~covered, prepend=False, append=False))
+            before = np.searchsorted(blank, words.starts[own[edges[edges < len(own)]]]) - 1
             starts = np.maximum(np.where(before >= 0, blank[before] + 1, begin), begin)
-            starts = np.append(starts, end)
-            starts[0] = begin
-            parts = [words.data[starts[k] : starts[k + 1]].tobytes() for k in np.flatnonzero(~covered)]
+            starts = np.append(starts, end)[: len(edges)]
+            starts[edges == 0] = begin
+            parts = [words.data[x:y].tobytes() for x, y in zip(starts[::2], starts[1::2])]
             kept.append(b"".join(parts).decode())
     return kept, removed
 
