@@ -3,7 +3,7 @@ suggestions, near-duplicate articles, co-occurring terms and topic clusters."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -70,6 +70,28 @@ def suggest_known_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+SKETCH_WORDS = 8
+
+
+def term_sketch(terms: str) -> Column:
+    """64 * SKETCH_WORDS bits, each telling whether an odd number of the terms hash to it."""
+    places = F.transform(terms, lambda t: F.pmod(F.xxhash64(t), F.lit(64 * SKETCH_WORDS)).cast("int"))
+    return F.transform(F.sequence(F.lit(0), F.lit(SKETCH_WORDS - 1)), lambda w: F.aggregate(
+        F.filter(places, lambda p: F.shiftright(p, 6) == w), F.lit(0).cast("long"),
+        lambda bits, p: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), p.bitwiseAND(63)))))
+
+
+def most_similar(a: str, b: str) -> Column:
+    """The largest Jaccard index that two term sets of these sizes (n) and sketches can have.
+
+    Every bit in which the sketches differ takes a term that only one set holds.
+    """
+    both = F.col(f"{a}.n") + F.col(f"{b}.n")
+    differing = sum((F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    apart = F.greatest(differing, F.abs(F.col(f"{a}.n") - F.col(f"{b}.n")))
+    return (both - apart) / (both + apart)
+
+
 def near_duplicate_articles(spark: SparkSession, base_dir: str, threshold: float = 0.7,
                             bands: int = 16, rows_per_band: int = 4) -> DataFrame:
     """Pairs of articles whose term sets have Jaccard similarity >= threshold.
@@ -80,7 +102,8 @@ def near_duplicate_articles(spark: SparkSession, base_dir: str, threshold: float
     distinct set) are banded; sets sharing a band bucket become candidates, and
     every candidate's exact Jaccard index is computed from the two term sets. With
     16 bands of 4, a pair of similarity 0.9 becomes a candidate with probability
-    > 0.9999. Finally the representatives are expanded back to their members:
+    > 0.9999. Sets in one bucket whose sizes and sketches rule out the threshold are dropped
+    there, so only pairs that may be similar meet with their terms. Finally the representatives are expanded back to their members:
     members of one set pair up with similarity 1, members of two similar sets
     pair up with the sets' similarity. Those rows are the result itself.
     """
@@ -94,17 +117,17 @@ def near_duplicate_articles(spark: SparkSession, base_dir: str, threshold: float
     sets = sets.select(F.col("article_id").alias("rep"), "terms").checkpoint()
     seeds = F.sequence(F.lit(1), F.lit(n))
     signature = F.transform(seeds, lambda s: F.array_min(F.transform("terms", lambda t: F.xxhash64(t, s))))
-    buckets = sets.select("rep", signature.alias("sig")).select(
-        "rep",
+    buckets = sets.select("rep", F.size("terms").alias("n"), term_sketch("terms").alias("sketch"), signature.alias("sig")).select(
+        "rep", "n", "sketch",
         F.posexplode(
             F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
                         lambda b: F.xxhash64(F.slice("sig", b * rows_per_band + 1, rows_per_band)))
         ).alias("band", "bucket"),
     )
-    a = buckets.withColumnRenamed("rep", "rep_a")
-    b = buckets.withColumnRenamed("rep", "rep_b")
-    candidates = a.join(b, ["band", "bucket"]).where(F.col("rep_a") < F.col("rep_b")).select(
-        "rep_a", "rep_b").distinct()
+    a, b = buckets.alias("a"), buckets.alias("b")
+    met = (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.rep") < F.col("b.rep"))
+    candidates = a.join(b, met & (most_similar("a", "b") >= F.lit(threshold))).select(
+        F.col("a.rep").alias("rep_a"), F.col("b.rep").alias("rep_b")).distinct()
     ta = sets.select(F.col("rep").alias("rep_a"), F.col("terms").alias("ta"))
     tb = sets.select(F.col("rep").alias("rep_b"), F.col("terms").alias("tb"))
     inter = F.size(F.array_intersect("ta", "tb"))
