@@ -16,6 +16,19 @@ def plan(df):
     return df._jdf.queryExecution().toString()
 
 
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_hits_are_counted_without_a_row_for_every_answer(spark, name):
+    tables = data_dir(name)
+    clients = {r.request_id: r.client_id for r in search_jobs.requests(spark, tables).collect()}
+    by_article = defaultdict(set)
+    for r in search_jobs.search_batch(spark, tables).collect():
+        by_article[r.article_id].add(r.request_id)
+    hits = search_jobs.article_result_hits(spark, tables)
+    assert {tuple(r) for r in hits.collect()} == {
+        (a, len(ids), len({clients[i] for i in ids})) for a, ids in by_article.items()}
+    assert "Expand" not in plan(hits)
+
+
 def test_sketches_rule_out_unlike_sets_only(spark):
     rng = random.Random(3)
     words = [f"w{i}" for i in range(400)]
