@@ -16,6 +16,26 @@ def plan(df):
     return df._jdf.queryExecution().toString()
 
 
+@pytest.fixture
+def fixed_plans(spark):
+    old = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    for k, v in old.items():
+        spark.conf.set(k, v)
+
+
+def test_results_of_a_popular_query_come_from_many_tasks(spark, fixed_plans, monkeypatch):
+    monkeypatch.setattr(search, "REQUESTS_PER_PART", 10)
+    asked = spark.createDataFrame([(i, 1 if i < 200 else i) for i in range(220)], "request_id long, qid long")
+    found = spark.createDataFrame([(q, a) for q in (1, 200, 201, 999) for a in (5, 6, 7)], "qid long, article_id long")
+    got = search.join_requests(asked, found, ["qid"]).select("qid", "request_id", "article_id", F.spark_partition_id().alias("task"))
+    rows = got.collect()
+    assert sorted(r[:3] for r in rows) == sorted(tuple(r) for r in asked.join(found, "qid").collect())
+    assert len({r.task for r in rows if r.qid == 1}) > 2
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_hits_are_counted_without_a_row_for_every_answer(spark, name):
     tables = data_dir(name)
