@@ -16,6 +16,14 @@ def plan(df):
     return df._jdf.queryExecution().toString()
 
 
+def test_terms_are_counted_within_their_text(spark, stops):
+    texts = spark.createDataFrame(
+        [(1, "Goal, goals, 7 policy"), (2, ""), (3, None), (4, "of the"), (5, "policies")], "article_id long, text string")
+    index = postings(texts, sorted(stops))
+    assert {tuple(r) for r in index.collect()} == {("goal", 1, 2), ("", 1, 1), ("polici", 1, 1), ("", 2, 1), ("polici", 5, 1)}
+    assert "Aggregate" not in plan(index) and "Exchange" not in plan(index)
+
+
 @pytest.fixture
 def fixed_plans(spark):
     old = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
