@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spindex.operators import search
 from spindex.operators.postings import postings
 from spindex.plans import analytics_jobs, search_jobs
+from spindex.sources.scratch import materialize
 
 
 def plan(df):
@@ -69,3 +70,16 @@ def test_sketches_rule_out_unlike_sets_only(spark):
     bound = {r.kept: r.most for r in sides.select("kept", analytics_jobs.most_similar("a", "b").alias("most")).collect()}
     assert all(bound[k] >= k / (200 - k) for k in bound) and bound[100] == 1
     assert bound[0] < 0.7 and bound[20] < 0.7
+
+
+def test_titles_are_stored_before_answers_are_joined(spark, monkeypatch):
+    stored = []
+
+    def keep(df):
+        stored.append(materialize(df))
+        return stored[-1]
+
+    monkeypatch.setattr(search_jobs, "materialize", keep)
+    got = search_jobs.search_results_with_titles(spark, data_dir("sf0.001")).select("article_id", "title", "url").distinct().collect()
+    (titles,) = [{tuple(r) for r in t.collect()} for t in stored if "title" in t.columns]
+    assert got and {tuple(r) for r in got} <= titles
