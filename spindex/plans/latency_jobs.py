@@ -12,8 +12,9 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spindex.operators.search import n_articles
 from spindex.plans.indexing import DEFAULT_SIZE, ensure_indexes, requested_sizes
-from spindex.plans.search_jobs import KEY, phrase_search, query_prefixes
+from spindex.plans.search_jobs import phrase_search, query_prefixes
 from spindex.sources.scratch import materialize
 from spindex.sources.tables import read_table
 
@@ -21,9 +22,8 @@ from spindex.sources.tables import read_table
 def _timed_search(spark: SparkSession, base_dir: str, phrases: DataFrame, size: int, key: str) -> tuple[int, float]:
     """Matches of all phrases in one index, and the seconds that the search took."""
     start = time.perf_counter()
-    keyed, _, matches = phrase_search(
-        spark, base_dir, phrases, F.lit(size).cast("long"), key_col=key, sizes=[size])
-    n = keyed.join(matches, KEY).count()
+    keyed, _, matches = phrase_search(spark, base_dir, phrases, key_col=key, sizes=[size])
+    n = keyed.join(matches, "qid").agg(F.sum(n_articles())).first()[0] or 0
     return n, time.perf_counter() - start
 
 
