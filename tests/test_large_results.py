@@ -8,8 +8,9 @@ from brute import data_dir
 from pyspark.sql import functions as F
 
 from spindex.operators import search
+from spindex.operators.corpus import latest_rows
 from spindex.operators.postings import postings
-from spindex.plans import analytics_jobs, search_jobs
+from spindex.plans import analytics_jobs, edit_jobs, history_jobs, search_jobs
 from spindex.sources.scratch import materialize
 
 
@@ -83,3 +84,34 @@ def test_titles_are_stored_before_answers_are_joined(spark, monkeypatch):
     got = search_jobs.search_results_with_titles(spark, data_dir("sf0.001")).select("article_id", "title", "url").distinct().collect()
     (titles,) = [{tuple(r) for r in t.collect()} for t in stored if "title" in t.columns]
     assert got and {tuple(r) for r in got} <= titles
+
+
+def steps(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("last", [latest_rows, lambda rows: edit_jobs.deciding_events(edit_jobs.delivery_events(rows))])
+def test_texts_are_spread_before_copies_are_dropped(spark, fixed_plans, last):
+    deliveries = [(1, 1, 1, "old"), (2, 1, 5, "new"), (2, 1, 5, "new"), (3, 2, 3, None), (4, 1, 4, "older")]
+    got = last(spark.createDataFrame(deliveries, "revision_id long, article_id long, load_seq long, text string"))
+    assert {(r.article_id, r.load_seq, r.text) for r in got.collect()} == {(1, 5, "new"), (2, 3, None)}
+    assert got.count() == 2
+    reading = steps(got).split("Exchange", 1)[1].splitlines()
+    assert not [s for s in reading if "Aggregate" in s and "text#" in s]
+
+
+def test_blocks_keep_every_article(spark):
+    ids = [-513, -512, -1, 0, 63, 64, 511, 512, 5000, 1 << 40]
+    found = spark.createDataFrame([(k, i) for k in "ab" for i in ids[k == "b":]], "term string, article_id long")
+    kept = search.blocks(found, ["term"])
+    assert sorted(map(tuple, search.articles(kept).collect())) == sorted(map(tuple, found.collect()))
+    assert {r.term: r.n for r in kept.groupBy("term").agg(F.sum(search.n_articles()).alias("n")).collect()} == {"a": 10, "b": 9}
+    assert kept.where("term = 'a'").count() == 6
+
+
+@pytest.mark.parametrize("job", [
+    search_jobs.match_instability, search_jobs.intersect_postings, search_jobs.search_batch_require_all,
+    history_jobs.search_as_of_issue_time])
+def test_answers_do_not_move_once_they_are_rows(spark, fixed_plans, job):
+    made, _, before = steps(job(spark, data_dir("sf0.001"))).partition("Generate")
+    assert before and "hashpartitioning" not in made
