@@ -3,12 +3,16 @@ suggestions, near-duplicate articles, co-occurring terms and topic clusters."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from spindex.sources.scratch import materialize
-from spindex.functions.text import stop_words
+from spindex.functions.text import ship_package, stop_words
 from spindex.operators.search import query_term_set
 from spindex.plans.corpus_jobs import default_index
 from spindex.plans.indexing import full_index
@@ -149,10 +153,6 @@ def near_duplicate_articles(spark: SparkSession, base_dir: str, threshold: float
     return across.unionByName(within)
 
 
-# A pair block of one article holds at most about this many term pairs.
-PAIR_BLOCK_TERMS = 1000
-
-
 def article_keywords(spark: SparkSession, base_dir: str, top: int = 10) -> DataFrame:
     """The terms that best set each article apart from the corpus, by tf * ln(N / df)."""
     index = full_index(spark, base_dir).where("term != ''")
@@ -169,36 +169,68 @@ def article_keywords(spark: SparkSession, base_dir: str, top: int = 10) -> DataF
     )
 
 
+# Terms are dealt into chunks of about CHUNK_TERMS, so that the counts of all pairs of two
+# chunks fit a task. At least MIN_CHUNKS spread the work over many tasks.
+CHUNK_TERMS, MIN_CHUNKS = 4096, 8
+# Terms of one article that are paired with others at a time.
+PAIR_BLOCK_TERMS = 1000
+PAIRS = "chunk_a int, place_a int, chunk_b int, place_b int, n_articles long"
+
+
+def frequent_pairs(m: int, block: int) -> Callable:
+    """Counts, for two chunks of terms, the articles (places_a, places_b) that hold each pair."""
+
+    def count(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk_a, chunk_b, n_a, n_b = (k.as_py() for k in key)
+        counts = np.zeros((n_a, n_b), np.int32)
+        for batch in batches:
+            lists = [batch.column(name) for name in ("places_a", "places_b")]
+            (of_a, a), (of_b, b) = ((x.offsets.to_numpy(), x.values.to_numpy()) for x in lists)
+            for i in range(batch.num_rows):
+                for at in range(of_a[i], of_a[i + 1], block):
+                    counts[a[at:min(at + block, of_a[i + 1]), None], b[of_b[i]:of_b[i + 1]]] += 1
+        if chunk_a == chunk_b:
+            counts = np.triu(counts, 1)
+        for first in range(0, n_a, 256):
+            a, b = np.nonzero(counts[first:first + 256] >= m)
+            a += first
+            columns = [np.full(len(a), chunk_a), a, np.full(len(a), chunk_b), b, counts[a, b]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c.astype(t)) for c, t in zip(columns, ["i4"] * 4 + ["i8"])],
+                ["chunk_a", "place_a", "chunk_b", "place_b", "n_articles"])
+
+    return count
+
+
 def cooccurring_terms(spark: SparkSession, base_dir: str, m: int = 50) -> DataFrame:
     """Pairs of non-empty terms held together by at least m articles.
 
     A pair can only reach m articles if both terms do, so only terms with df >= m
-    are paired (a-priori pruning). Pairs are counted per block of an article's
-    term-by-term square: an article with k such terms is cut into
-    s = ceil(k / PAIR_BLOCK_TERMS) term chunks by a hash of the term, and each of
-    its s * s chunk blocks is joined and counted as its own key, so one very long
-    article spreads over many tasks. Counts are combined within each task before
-    the shuffle by (term_a, term_b).
+    are paired (a-priori pruning). These are dealt into chunks, and every article goes to
+    each two chunks that it holds terms of. There, its pairs are counted in place: what
+    moves are lists of terms, not pairs, and pairs of fewer than m articles never leave.
     """
+    ship_package(spark)
     index = full_index(spark, base_dir).where(F.col("term") != "").select("term", "article_id")
-    frequent = index.groupBy("term").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") >= m).select("term")
-    held = index.join(frequent, "term", "left_semi")
-    chunks = held.groupBy("article_id").agg(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(PAIR_BLOCK_TERMS))).cast("int").alias("s"))
-    chunked = held.join(chunks, "article_id").withColumn(
-        "chunk", F.pmod(F.xxhash64("term"), F.col("s")).cast("int")).checkpoint()
-    other_chunks = F.explode(F.sequence(F.lit(0), F.col("s") - 1))
-    a = chunked.select("article_id", F.col("chunk").alias("ca"), other_chunks.alias("cb"),
-                       F.col("term").alias("term_a"))
-    b = chunked.select("article_id", other_chunks.alias("ca"), F.col("chunk").alias("cb"),
-                       F.col("term").alias("term_b"))
-    return (
-        a.join(b, ["article_id", "ca", "cb"])
-        .where(F.col("term_a") < F.col("term_b"))
-        .groupBy("term_a", "term_b")
-        .agg(F.count(F.lit(1)).alias("n_articles"))
-        .where(F.col("n_articles") >= m)
+    frequent = materialize(index.groupBy("term").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") >= m).select("term"))
+    chunks = max(MIN_CHUNKS, -(-frequent.count() // CHUNK_TERMS))
+    of_chunk = Window.partitionBy("chunk")
+    terms = materialize(
+        frequent.withColumn("chunk", F.pmod(F.xxhash64("term"), F.lit(chunks)).cast("int"))
+        .withColumn("place", F.row_number().over(of_chunk.orderBy("term")) - 1)
+        .withColumn("n", F.count(F.lit(1)).over(of_chunk).cast("int")))
+    held = (
+        index.join(terms, "term").groupBy("article_id", "chunk", "n").agg(F.collect_list("place").alias("places"))
+        .groupBy("article_id").agg(F.collect_list(F.struct("chunk", "n", "places")).alias("parts"))
     )
+    both = held.select("parts", F.explode("parts").alias("a")).select(
+        "a", F.explode(F.filter("parts", lambda p: p["chunk"] >= F.col("a.chunk"))).alias("b"))
+    pairs = both.select(*[F.col(f"{x}.{c}").alias(f"{c}_{x}") for x in "ab" for c in ("chunk", "n", "places")]).groupBy(
+        "chunk_a", "chunk_b", "n_a", "n_b").applyInArrow(frequent_pairs(m, PAIR_BLOCK_TERMS), PAIRS)
+    for x in "ab":
+        named = terms.select(F.col("chunk").alias(f"chunk_{x}"), F.col("place").alias(f"place_{x}"), F.col("term").alias(x))
+        pairs = pairs.join(named, [f"chunk_{x}", f"place_{x}"])
+    return pairs.select(F.least("a", "b").alias("term_a"), F.greatest("a", "b").alias("term_b"), "n_articles")
 
 
 def article_topic_clusters(spark: SparkSession, base_dir: str, k: int = 20, top_n: int = 5,

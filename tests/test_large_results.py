@@ -115,3 +115,8 @@ def test_blocks_keep_every_article(spark):
 def test_answers_do_not_move_once_they_are_rows(spark, fixed_plans, job):
     made, _, before = steps(job(spark, data_dir("sf0.001"))).partition("Generate")
     assert before and "hashpartitioning" not in made
+
+
+def test_pairs_of_terms_are_counted_where_they_are_made(spark, fixed_plans):
+    pairs = steps(analytics_jobs.cooccurring_terms(spark, data_dir("sf0.001"), 5))
+    assert "chunk_a" in pairs and "Aggregate" not in pairs.partition("FlatMapGroupsInArrow")[0]
