@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spindex.operators import search
 from spindex.operators.corpus import latest_rows
 from spindex.operators.postings import postings
-from spindex.plans import analytics_jobs, edit_jobs, history_jobs, search_jobs
+from spindex.plans import analytics_jobs, edit_jobs, history_jobs, result_jobs, search_jobs
 from spindex.sources.scratch import materialize
 
 
@@ -120,3 +120,8 @@ def test_answers_do_not_move_once_they_are_rows(spark, fixed_plans, job):
 def test_pairs_of_terms_are_counted_where_they_are_made(spark, fixed_plans):
     pairs = steps(analytics_jobs.cooccurring_terms(spark, data_dir("sf0.001"), 5))
     assert "chunk_a" in pairs and "Aggregate" not in pairs.partition("FlatMapGroupsInArrow")[0]
+
+
+def test_passages_are_cut_after_matches_have_moved(spark):
+    last = steps(result_jobs.search_result_snippets(spark, data_dir("sf0.001"))).partition("Exchange hashpartitioning")[0]
+    assert "array_join" in last
