@@ -125,3 +125,13 @@ def test_pairs_of_terms_are_counted_where_they_are_made(spark, fixed_plans):
 def test_passages_are_cut_after_matches_have_moved(spark):
     last = steps(result_jobs.search_result_snippets(spark, data_dir("sf0.001"))).partition("Exchange hashpartitioning")[0]
     assert "array_join" in last
+
+
+def test_tasks_combine_a_bounded_number_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(search, "BLOCKS_PER_TASK", 10)
+    index = spark.createDataFrame([(t, 512 * a) for t in "xyz" for a in range(20)], "term string, article_id long")
+    qterms = spark.createDataFrame([(q, t) for q in range(30) for t in "xy"], "qid long, term string")
+    known, matches = search.matching_blocks(qterms, index, ["qid"], [])
+    assert {tuple(r) for r in known.collect()} == {(q, 2, 2) for q in range(30)}
+    assert {tuple(r) for r in search.articles(matches).collect()} == {(q, 512 * a) for q in range(30) for a in range(20)}
+    assert matches.rdd.getNumPartitions() >= 60
