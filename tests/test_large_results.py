@@ -11,6 +11,7 @@ from spindex.operators import search
 from spindex.operators.corpus import latest_rows
 from spindex.operators.postings import postings
 from spindex.plans import analytics_jobs, edit_jobs, history_jobs, result_jobs, search_jobs
+from spindex.sources import store
 from spindex.sources.scratch import materialize
 
 
@@ -135,3 +136,13 @@ def test_tasks_combine_a_bounded_number_of_blocks(spark, monkeypatch):
     assert {tuple(r) for r in known.collect()} == {(q, 2, 2) for q in range(30)}
     assert {tuple(r) for r in search.articles(matches).collect()} == {(q, 512 * a) for q in range(30) for a in range(20)}
     assert matches.rdd.getNumPartitions() >= 60
+
+
+def test_tasks_write_a_bounded_number_of_postings(spark, monkeypatch):
+    monkeypatch.setattr(store, "POSTINGS_PER_TASK", 50)
+    kept = store.IndexStore(spark, data_dir("sf0.001") + "/not-a-corpus")
+    rows = spark.range(2000).selectExpr("'generated_index_7' index_name", "concat('t', id % 90) term", "id article_id", "1L tf")
+    kept.write(rows, ["generated_index_7"])
+    stored = kept.read("generated_index_7")
+    assert stored.count() == 2000
+    assert len(stored.inputFiles()) > 30
