@@ -108,6 +108,9 @@ def test_blocks_keep_every_article(spark):
     assert sorted(map(tuple, search.articles(kept).collect())) == sorted(map(tuple, found.collect()))
     assert {r.term: r.n for r in kept.groupBy("term").agg(F.sum(search.n_articles()).alias("n")).collect()} == {"a": 10, "b": 9}
     assert kept.where("term = 'a'").count() == 6
+    alone = search.blocks(found.withColumn("id", found.article_id), ["id"])
+    assert {r.id: r.first for r in alone.select("id", search.first_article().alias("first")).collect()} == {i: i for i in ids}
+    assert kept.groupBy("term").agg(F.min(search.first_article()).alias("first")).where("term = 'b'").first().first == -512
 
 
 @pytest.mark.parametrize("job", [
