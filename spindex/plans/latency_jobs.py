@@ -19,11 +19,17 @@ from spindex.sources.scratch import materialize
 from spindex.sources.tables import read_table
 
 
+def total_matches(keyed: DataFrame, matches: DataFrame) -> DataFrame:
+    """(n): matches of all phrases. They are counted per query first, so that no match moves."""
+    per_query = matches.groupBy("qid").agg(F.sum(n_articles()).alias("n"))
+    return keyed.join(per_query, "qid").agg(F.sum("n").alias("n"))
+
+
 def _timed_search(spark: SparkSession, base_dir: str, phrases: DataFrame, size: int, key: str) -> tuple[int, float]:
     """Matches of all phrases in one index, and the seconds that the search took."""
     start = time.perf_counter()
     keyed, _, matches = phrase_search(spark, base_dir, phrases, key_col=key, sizes=[size])
-    n = keyed.join(matches, "qid").agg(F.sum(n_articles())).first()[0] or 0
+    n = total_matches(keyed, matches).first()[0] or 0
     return n, time.perf_counter() - start
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spindex.operators import search
 from spindex.operators.corpus import latest_rows
 from spindex.operators.postings import postings
-from spindex.plans import analytics_jobs, edit_jobs, history_jobs, result_jobs, search_jobs
+from spindex.plans import analytics_jobs, edit_jobs, history_jobs, latency_jobs, result_jobs, search_jobs
 from spindex.sources import store
 from spindex.sources.scratch import materialize
 
@@ -149,3 +149,13 @@ def test_tasks_write_a_bounded_number_of_postings(spark, monkeypatch):
     stored = kept.read("generated_index_7")
     assert stored.count() == 2000
     assert len(stored.inputFiles()) > 30
+
+
+def test_matches_are_counted_before_they_move(spark, fixed_plans):
+    found = spark.createDataFrame([(q, a) for q in (1, 2) for a in range(0, 3000, 7)], "qid long, article_id long")
+    keyed = spark.createDataFrame([("a", 1), ("A", 1), ("b", 2), ("the", None)], "phrase string, qid long")
+    total = latency_jobs.total_matches(keyed, materialize(search.blocks(found, ["qid"])))
+    assert total.first().n == 3 * 429
+    moved = [line.split("Exchange")[1] + below for line, below in zip(steps(total).splitlines(), steps(total).splitlines()[1:]) if "Exchange" in line]
+    assert any("partial_sum" in m and "bit_count" in m for m in moved)
+    assert not any("FileScan" in m or "Project" in m and "bits0" in m for m in moved)
