@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from spindex.functions.text import stop_words
 from spindex.operators.corpus import latest_rows
 from spindex.operators.postings import postings
+from spindex.operators.search import BLOCKS_SCHEMA, articles
 from spindex.plans.edit_jobs import CORPUS_STATE, deciding_events, delivery_events, edit_events
 from spindex.plans.indexing import DEFAULT_SIZE, ensure_indexes, requested_sizes
 from spindex.plans.search_jobs import RequestSearch
@@ -118,24 +119,28 @@ def stream_requests_to_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def streaming_search_answers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Answer requests as they are logged, each request_id once, and append the
-    answers to a stored table keyed by request_id."""
-    name = scope(base_dir, "search_answers_stream")
+    answers to a stored table keyed by request_id.
+
+    The table keeps a request's articles in blocks, which become rows when it is read.
+    """
+    name = scope(base_dir, "search_answer_blocks")
     root = store_root(spark)
     answered = BucketTable(spark, os.path.join(root, name + "-answered"), "request_id", "request_id long")
-    answers = BucketTable(spark, os.path.join(root, name), "request_id", "request_id long, article_id long")
+    answers = BucketTable(spark, os.path.join(root, name), "request_id", "request_id long, " + BLOCKS_SCHEMA)
     sizes, _ = requested_sizes(spark, base_dir)
     ensure_indexes(spark, base_dir, sorted({*sizes, DEFAULT_SIZE}))
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.dropDuplicates(["request_id"]).join(
             answered.read().select("request_id"), "request_id", "left_anti").checkpoint()
-        found = RequestSearch(spark, base_dir, logged=fresh).answers()
-        answers.merge(found, lambda old, new: old.unionByName(new).distinct())
+        found = RequestSearch(spark, base_dir, logged=fresh).answer_blocks()
+        # A batch that is run again after a stop replaces what it stored.
+        answers.merge(found, lambda old, new: old.join(fresh.select("request_id"), "request_id", "left_anti").unionByName(new))
         answered.merge(fresh.select("request_id"), lambda old, new: old.unionByName(new).distinct())
 
     checkpoint_root(spark)
     run_stream(read_stream(spark, base_dir, "search_requests"), spark, name, answer)
-    return answers.read()
+    return articles(answers.read())
 
 
 # -- change feed -----------------------------------------------------------------

@@ -5,6 +5,7 @@ from collections import Counter
 
 import brute
 
+from spindex.operators.search import blocks
 from spindex.plans import corpus_jobs, request_jobs, search_jobs
 from spindex.streaming import jobs as streaming_jobs
 
@@ -44,3 +45,20 @@ def test_streaming_answers_equal_batch_answers(spark, tables):
     expected = rows(search_jobs.search_batch(spark, tables), cols)
     assert rows(streaming_jobs.streaming_search_answers(spark, tables), cols) == expected
     assert rows(streaming_jobs.streaming_search_answers(spark, tables), cols) == expected
+
+
+def test_streamed_answers_are_stored_in_blocks(spark, monkeypatch):
+    stored = []
+    merge = streaming_jobs.BucketTable.merge
+
+    def keep(table, changes, combine):
+        stored.append((changes.columns, changes.count()))
+        merge(table, changes, combine)
+
+    monkeypatch.setattr(streaming_jobs.BucketTable, "merge", keep)
+    index = spark.createDataFrame([(1, a) for a in range(600)], "request_id long, article_id long")
+    monkeypatch.setattr(streaming_jobs, "scope", lambda base_dir, name: f"{name}-blocks-test")
+    monkeypatch.setattr(streaming_jobs.RequestSearch, "answer_blocks", lambda search: blocks(index, ["request_id"]))
+    answers = streaming_jobs.streaming_search_answers(spark, brute.data_dir("sf0.001"))
+    assert rows(answers, ["request_id", "article_id"]) == rows(index, ["request_id", "article_id"])
+    assert stored[0][1] == 2 and "article_id" not in stored[0][0]
