@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindex.functions.text import normal_form
+from spindex.operators.search import BITS, BLOCKS_SCHEMA, block_of, has_article
 from spindex.operators.sessions import sessions
 from spindex.plans.indexing import DEFAULT_SIZE, ensure_indexes, requested_sizes
 from spindex.plans.search_jobs import RequestSearch, utc_day
@@ -96,16 +97,20 @@ def search_sessions(spark: SparkSession, base_dir: str, pause_minutes: int = 30)
 def near_in_time(answers: DataFrame, edits: DataFrame, minutes: int) -> DataFrame:
     """(request_id, edit_id, article_id) of answers and edits of one article at most so far apart.
 
-    Time is cut into cells of that length, so a partner lies in the same or the next cell.
+    answers: (request_id, issued_at) with the articles of each request in blocks. An edit meets
+    the blocks of its article. Time is cut into cells of the given length, so a partner lies in
+    the same or the next cell.
     """
     reach = minutes * 60_000_000
     issued, edited = F.unix_micros("issued_at"), F.unix_micros("edited_at")
     cell = F.floor(edited / F.lit(reach))
-    around = edits.select("edit_id", "article_id", edited.alias("edited"), F.explode(F.sequence(cell - 1, cell + 1)).alias("cell"))
-    asked = answers.select("request_id", "article_id", issued.alias("issued"), F.floor(issued / F.lit(reach)).alias("cell"))
+    around = edits.select(
+        "edit_id", "article_id", block_of("article_id").alias("block"), edited.alias("edited"),
+        F.explode(F.sequence(cell - 1, cell + 1)).alias("cell"))
+    asked = answers.select("request_id", "block", *BITS, issued.alias("issued"), F.floor(issued / F.lit(reach)).alias("cell"))
     return (
-        asked.join(around, ["article_id", "cell"])
-        .where(F.abs(F.col("issued") - F.col("edited")) <= reach)
+        asked.join(around, ["block", "cell"])
+        .where((F.abs(F.col("issued") - F.col("edited")) <= reach) & has_article("article_id"))
         .select("request_id", "edit_id", "article_id")
     )
 
@@ -114,19 +119,19 @@ def searches_near_edits(spark: SparkSession, base_dir: str, minutes: int = 60) -
     """Answers given within an hour of an edit to an article that they returned.
 
     Both tables are streams; a row finds its partners however late either comes. Answers are
-    computed once per request and kept, so that later edits meet them.
+    computed once per request and kept in blocks of articles, so that later edits meet them.
     """
-    name = scope(base_dir, "near_edits")
+    name = scope(base_dir, "near_edit_blocks")
     root = os.path.join(store_root(spark), name)
     answers = EventTable(spark, root + "-answers", "request_id", "issued_at",
-                         "request_id long, article_id long, issued_at timestamp")
+                         f"request_id long, issued_at timestamp, {BLOCKS_SCHEMA}")
     edits = EventTable(spark, root + "-edits", "edit_id", "edited_at", "edit_id long, article_id long, edited_at timestamp")
     sizes, _ = requested_sizes(spark, base_dir)
     ensure_indexes(spark, base_dir, sorted({*sizes, DEFAULT_SIZE}))
 
     def answered(fresh: DataFrame) -> DataFrame:
-        found = RequestSearch(spark, base_dir, logged=fresh).answers()
-        return fresh.select("request_id", "issued_at").join(found, "request_id").select("request_id", "article_id", "issued_at")
+        found = RequestSearch(spark, base_dir, logged=fresh).answer_blocks()
+        return fresh.select("request_id", "issued_at").join(found, "request_id")
 
     run_stream(read_stream(spark, base_dir, "search_requests"), spark, name + "-requests",
                lambda batch, batch_id: answers.add(batch, batch_id, answered))

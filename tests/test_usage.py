@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from brute import data_dir
 
+from spindex.operators.search import blocks
 from spindex.plans import phrase_jobs
 from spindex.streaming import usage_jobs
 
@@ -188,3 +189,16 @@ def test_paths(spark, small, log, least):
     rows = phrase_jobs.search_paths(spark, small, least).collect()
     assert {tuple(r.path): r.n_clients for r in rows if len(r.path) < 5} == expected
     assert len({tuple(r.path) for r in rows}) == len(rows)
+
+
+def test_edits_meet_blocks_of_answers(spark):
+    hour = 3_600_000_000
+    answers = [(r, a, r * hour // 2) for r in range(12) for a in (-3, 5, 63, 64, 511, 512, 9000 + r)]
+    edits = [(e, a, e * hour // 3) for e in range(18) for a in [(-3, 5, 6, 63, 511, 512, 9004)[e % 7]]]
+    stored = blocks(spark.createDataFrame(answers, "request_id long, article_id long, at long"), ["request_id", "at"])
+    changed = spark.createDataFrame(edits, "edit_id long, article_id long, at long")
+    near = usage_jobs.near_in_time(
+        stored.selectExpr("*", "timestamp_micros(at) issued_at"), changed.selectExpr("*", "timestamp_micros(at) edited_at"), 60)
+    assert stored.count() < len(answers)
+    assert sorted(map(tuple, near.collect())) == sorted(
+        (r, e, a) for r, a, at in answers for e, b, then in edits if a == b and abs(at - then) <= hour)
